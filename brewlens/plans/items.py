@@ -28,6 +28,17 @@ from brewlens.sources.tables import read_reviews
 ROLLUP_COLUMNS = [ITEM, "nreviews", *ITEM_MEASURES]
 
 
+def shared_item_table(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """The item table (measures and attributes), written once and read back.
+
+    Jobs that derive several tables from the items (catalogue counts, style
+    bands, candidates) would otherwise re-scan and re-shuffle the reviews for
+    every branch that prunes a different set of columns.
+    """
+    work = work_area(spark, work)
+    return work.materialize(item_table(read_reviews(spark, data_dir)), "items")
+
+
 def item_rollup_of(reviews: DataFrame) -> DataFrame:
     """Review count and strict means of the five ratings and ABV per item."""
     return rollup(reviews, ITEM, ITEM_MEASURES, "nreviews")
@@ -63,7 +74,7 @@ CATALOG_COLUMNS = [
 def item_catalog(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Item catalogue: attributes from each item's first review, producer and style frequency."""
     work = work_area(spark, work)
-    items = item_table(read_reviews(spark, data_dir))
+    items = shared_item_table(spark, data_dir, work)
     return work.materialize(catalog_of(items).select(*CATALOG_COLUMNS), "item_catalog")
 
 
