@@ -26,3 +26,12 @@ def ingest_review_archives(
     ingest = ArchiveIngest(spark, root or work_area(spark, work).fresh("archive-ingest"))
     ingest.run(read_archives(spark, data_dir))
     return ingest.reviews()
+
+
+def archive_quarantine(
+    spark: SparkSession, data_dir: str, work: WorkArea | None = None, root: str | None = None
+) -> DataFrame:
+    """The malformed CSV records of every archive: archive_id and the record's raw text."""
+    ingest = ArchiveIngest(spark, root or work_area(spark, work).fresh("archive-ingest"))
+    ingest.run(read_archives(spark, data_dir))
+    return ingest.quarantine()

@@ -130,6 +130,15 @@ SELECT {_COLS} FROM ({_clean_sql('beer_reviews')})
 WHERE {' AND '.join(f'{c} IS NOT NULL' for c in REQUIRED)}
   AND {' AND '.join(f'{c} BETWEEN 1 AND 5' for c in RATINGS)}"""
 
+REVIEW_QUARANTINE_SQL = f"""
+SELECT {_COLS}, CASE
+  {' '.join(f"WHEN {c} IS NULL THEN '{c} is missing'" for c in REQUIRED)}
+  {' '.join(f"WHEN {c} NOT BETWEEN 1 AND 5 THEN '{c} outside 1 to 5'" for c in RATINGS)}
+  END AS reason
+FROM ({_clean_sql('beer_reviews')})
+WHERE {' OR '.join(f'{c} IS NULL' for c in REQUIRED)}
+   OR {' OR '.join(f'{c} NOT BETWEEN 1 AND 5' for c in RATINGS)}"""
+
 MERGED_REVIEWS_SQL = f"""
 base AS (SELECT DISTINCT {_COLS} FROM ({_clean_sql('beer_reviews')})),
 latest AS (

@@ -1,6 +1,7 @@
 """Archive listing and CSV ingestion, on hand-built archives and the test tables."""
 
 import io
+import os
 import tarfile
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlens.plans.archives import ingest_review_archives, list_archive_members
+from brewlens.plans.archives import archive_quarantine, ingest_review_archives, list_archive_members
 from brewlens.schema import CSV_COLUMNS, DATA_MEMBER
 from brewlens.sources.archives import CSV_FIELD_TYPES, ArchiveIngest, data_member_texts, list_members
 from brewlens.sources.tables import read_archives
@@ -118,3 +119,14 @@ def test_listing_on_test_tables(spark, medium):
     ids = {r[0] for r in duckdb.sql(f"SELECT archive_id FROM '{medium}/review_archives.parquet'").fetchall()}
     assert {r["archive_id"] for r in got if r["is_data"]} <= ids
     assert all(r["is_data"] == (r["member_path"] == DATA_MEMBER) for r in got)
+
+
+def test_quarantine_matches_plain_reader(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    got = sorted((r["archive_id"], r["raw_record"]) for r in archive_quarantine(spark, data_dir).collect())
+    expected = []
+    for aid, content in duckdb.sql(f"SELECT archive_id, content FROM '{data_dir}/review_archives.parquet'").fetchall():
+        with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
+            text = tar.extractfile(DATA_MEMBER).read().decode("utf-8")
+        expected += [(aid, raw) for raw in parse_reviews(text, TYPES, CSV_COLUMNS)[1]]
+    assert got == sorted(expected)

@@ -12,6 +12,7 @@ CASES = [
     (U.validate_reviews, U.VALIDATE_REVIEWS_SQL),
     (U.merge_feed_into_reviews, U.MERGE_FEED_INTO_REVIEWS_SQL),
     (U.merged_item_rollup, U.MERGED_ITEM_ROLLUP_SQL),
+    (U.quarantined_reviews, U.REVIEW_QUARANTINE_SQL),
 ]
 
 
