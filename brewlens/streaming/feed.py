@@ -113,13 +113,17 @@ class FeedTables:
         return self.spark.read.schema(schema).parquet(path)
 
     def _committed(self, part: str, schema: T.StructType) -> DataFrame:
-        """Rows of ``part`` written by committed attempts (the commit table is one row per batch)."""
+        """Rows of ``part`` written by committed attempts.
+
+        The commit table has one row per batch; the join is left to the
+        adaptive planner, which broadcasts it while it is small.
+        """
         path = f"{self.root}/{part}"
         full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(full).parquet(path)
-        return rows.join(F.broadcast(self.commits()), ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
+        return rows.join(self.commits(), ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
 
     def _schemas(self, feed: T.StructType) -> dict[str, T.StructType]:
         base = self.spark.createDataFrame([], feed)
