@@ -1,0 +1,32 @@
+"""CSV exports with a header row, read with inferred column types."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from brewlens.sources.archives import NULL_MARKER
+
+
+def read_csv_inferred(
+    spark: SparkSession, path: str, null_marker: str = NULL_MARKER, sample_ratio: float = 1.0
+) -> DataFrame:
+    """Read CSV files with a header, inferring each column's type from the data.
+
+    Types are inferred by Spark's reader over ``sample_ratio`` of the rows
+    (one extra pass); ``null_marker``, empty fields and quoted empty strings
+    are null; quoted fields may span lines; spaces around unquoted fields are
+    dropped.  For large recurring loads, pass the schema instead (see
+    ``archives.read_review_csv``) and skip the inference pass.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("samplingRatio", sample_ratio)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .option("nullValue", null_marker)
+        .option("emptyValue", null_marker)
+        .csv(path)
+    )

@@ -1,0 +1,22 @@
+"""Inferred-type CSV reading."""
+
+import os
+import tempfile
+
+from pyspark.sql import types as T
+
+from brewlens.sources.csv_files import read_csv_inferred
+
+
+def test_types_and_null_markers_are_inferred(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir=tempfile.gettempdir())
+    # made-up export rows: an NA marker, an empty field, a quoted comma and padding
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write("brewery_id,brewery_name,review_overall,beer_abv\n")
+        fh.write('1, Alpha ,4.5,NA\n2,"Beta, Inc",3,5.25\n3,,2.5,\n')
+    df = read_csv_inferred(spark, folder)
+    types = {f.name: type(f.dataType) for f in df.schema.fields}
+    assert types["brewery_id"] in (T.IntegerType, T.LongType)
+    assert types["review_overall"] is T.DoubleType and types["beer_abv"] is T.DoubleType
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [(1, "Alpha", 4.5, None), (2, "Beta, Inc", 3.0, 5.25), (3, None, 2.5, None)]
