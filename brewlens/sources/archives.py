@@ -37,7 +37,11 @@ MEMBER_SCHEMA = T.StructType(
     ]
 )
 
-TEXT_SCHEMA = T.StructType([T.StructField("archive_id", T.LongType()), T.StructField("value", T.StringType())])
+TEXT_SCHEMA = T.StructType(
+    [T.StructField("archive_id", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("value", T.StringType())]
+)
+# The data member is passed on in pieces of about this many bytes, cut at line ends.
+CHUNK_BYTES = 32 << 20
 
 # Types of the CSV fields as they are read; review_time is Unix seconds.
 CSV_FIELD_TYPES = {
@@ -86,19 +90,57 @@ def list_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInPandas(_member_rows, MEMBER_SCHEMA)
 
 
-def _data_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
-            with _open(content) as tar:
-                for m in tar.getmembers():
-                    if m.isfile() and m.name == DATA_MEMBER:
-                        text = tar.extractfile(m).read().decode("utf-8", errors="replace")
-                        yield pd.DataFrame({"archive_id": [int(archive_id)], "value": [text]})
+def member_chunks(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[str]:
+    """The text of a member in pieces cut just before a line end (the line end itself dropped).
+
+    Joining the pieces with a line end after each gives the member back
+    (plus one line end if it did not end with one).  A cut at a line end is
+    never inside a UTF-8 character, so each piece decodes on its own.
+    """
+    rest = b""
+    while True:
+        block = stream.read(chunk_bytes)
+        if not block:
+            break
+        rest += block
+        cut = rest.rfind(b"\n")
+        if cut < 0:
+            continue
+        yield rest[:cut].decode("utf-8", errors="replace")
+        rest = rest[cut + 1:]
+    if rest:
+        yield rest.decode("utf-8", errors="replace")
+
+
+def data_member_texts(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """(archive_id, seq, value): each archive's data member in order, in line-aligned pieces.
+
+    Every piece is its own small batch, so a task holds one piece of a
+    member at a time however large the member is.
+    """
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
+                with _open(content) as tar:
+                    for m in tar.getmembers():
+                        if m.isfile() and m.name == DATA_MEMBER:
+                            for seq, piece in enumerate(member_chunks(tar.extractfile(m), chunk_bytes)):
+                                yield pd.DataFrame({"archive_id": [int(archive_id)], "seq": [seq], "value": [piece]})
 
+    return archives.select("archive_id", "content").mapInPandas(pieces, TEXT_SCHEMA)
 
-def data_member_texts(archives: DataFrame) -> DataFrame:
-    """(archive_id, value): the full text of each archive's data member."""
-    return archives.select("archive_id", "content").mapInPandas(_data_texts, TEXT_SCHEMA)
+
+def write_member_texts(texts: DataFrame, path: str) -> None:
+    """Write the pieces as text files, one folder per archive, pieces in order.
+
+    The rows are sorted by (archive_id, seq) inside each task, which also
+    satisfies the writer's own ordering by folder, so the pieces land in
+    order and the files hold the member's text.
+    """
+    texts.sortWithinPartitions("archive_id", "seq").select("archive_id", "value").write.mode(
+        "errorifexists"
+    ).partitionBy("archive_id").text(path)
 
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -183,7 +225,7 @@ class ArchiveIngest:
         todo = archives.join(self.ledger().select("archive_id"), "archive_id", "left_anti")
         run = uuid.uuid4().hex[:12]
         base = f"{self.root}/runs/{run}"
-        data_member_texts(todo).write.mode("errorifexists").partitionBy("archive_id").text(f"{base}/text")
+        write_member_texts(data_member_texts(todo), f"{base}/text")
         # parsed once and written once; reviews and quarantine are filters of it
         read_review_csv(self.spark, f"{base}/text").write.mode("errorifexists").parquet(f"{base}/parsed")
         todo.select("archive_id").write.mode("errorifexists").parquet(f"{self.root}/ledger/run={run}")

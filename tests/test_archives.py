@@ -12,7 +12,15 @@ from pyspark.sql import types as T
 
 from brewlens.plans.archives import archive_quarantine, ingest_review_archives, list_archive_members
 from brewlens.schema import CSV_COLUMNS, DATA_MEMBER
-from brewlens.sources.archives import CSV_FIELD_TYPES, ArchiveIngest, data_member_texts, list_members
+from brewlens.sources.archives import (
+    CSV_FIELD_TYPES,
+    ArchiveIngest,
+    data_member_texts,
+    list_members,
+    member_chunks,
+    read_review_csv,
+    write_member_texts,
+)
 from brewlens.sources.tables import read_archives
 from tests.csv_brute import parse_reviews
 
@@ -90,7 +98,7 @@ def test_ingest_follows_the_format_rules(spark, odd_archives):
 def test_rerun_adds_each_archive_once(spark, odd_archives):
     root = tempfile.mkdtemp(prefix="ingest-", dir=tempfile.gettempdir())
     # a run that stopped after extracting but before its ledger entry leaves nothing visible
-    data_member_texts(odd_archives).write.partitionBy("archive_id").text(f"{root}/runs/stopped/text")
+    write_member_texts(data_member_texts(odd_archives), f"{root}/runs/stopped/text")
     ingest = ArchiveIngest(spark, root)
     assert ingest.reviews().count() == 0
     ingest.run(odd_archives)
@@ -130,3 +138,19 @@ def test_quarantine_matches_plain_reader(spark):
             text = tar.extractfile(DATA_MEMBER).read().decode("utf-8")
         expected += [(aid, raw) for raw in parse_reviews(text, TYPES, CSV_COLUMNS)[1]]
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("size", [1, 7, 64, 10_000])
+def test_member_pieces_rebuild_the_text(size):
+    text = ODD_CSV + "no final line end, Ünï"
+    pieces = list(member_chunks(io.BytesIO(text.encode("utf-8")), size))
+    assert "".join(p + "\n" for p in pieces) == text + "\n"
+
+
+def test_small_pieces_parse_like_one_piece(spark, odd_archives):
+    whole = tempfile.mkdtemp(prefix="pieces-", dir=tempfile.gettempdir())
+    write_member_texts(data_member_texts(odd_archives), f"{whole}/one")
+    write_member_texts(data_member_texts(odd_archives, chunk_bytes=16), f"{whole}/many")
+    one = sorted(map(str, read_review_csv(spark, f"{whole}/one").collect()))
+    many = sorted(map(str, read_review_csv(spark, f"{whole}/many").collect()))
+    assert one == many and len(one) == 7
