@@ -21,6 +21,21 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Decimal places kept when a mean is summed exactly (see ``exact_avg``).
+EXACT_SCALE = 12
+
+
+def exact_avg(c: str | Column, scale: int = EXACT_SCALE) -> Column:
+    """Mean of the non-null values from an exact decimal sum, as a double.
+
+    A double sum depends on the order its terms are added in, and so on how
+    the rows are partitioned; equal means can then differ in the last bit and
+    sort either way.  Each value is first rounded to ``scale`` decimal
+    places, after which the sum is exact and equal means compare equal.
+    """
+    return F.avg(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
 def strict_avg(c: str | Column) -> Column:
     """Mean that is null if any input row is null."""
     c = _col(c)

@@ -81,5 +81,5 @@ REVIEW_COUNT_HISTOGRAM_CAPPED_SQL = _histogram_sql(
     "SELECT CAST(nreviews AS DOUBLE) AS v FROM item_info WHERE nreviews <= 100"
 )
 STYLE_ABV_HISTOGRAM_SQL = _histogram_sql(
-    "SELECT avg(beer_abv) AS v FROM item_info GROUP BY beer_style HAVING avg(beer_abv) IS NOT NULL"
+    "SELECT avg(CAST(beer_abv AS DECIMAL(38,12))) AS v FROM item_info GROUP BY beer_style HAVING count(beer_abv) > 0"
 )

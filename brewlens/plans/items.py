@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlens.functions.nulls import exact_avg
 from brewlens.operators.ordering import with_positions
 from brewlens.operators.rollup import (
     group_sizes,
@@ -93,7 +94,7 @@ def strong_items(spark: SparkSession, data_dir: str, work: WorkArea | None = Non
 def producer_abv_of(items: DataFrame) -> DataFrame:
     """Mean item ABV per producer id (nulls skipped) and its item count (all items)."""
     return items.groupBy("brewery_id").agg(
-        F.avg("beer_abv").alias("mean_abv"), F.count(F.lit(1)).alias("n")
+        exact_avg("beer_abv").alias("mean_abv"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -121,7 +122,7 @@ def top_producer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_strength_of(items: DataFrame) -> DataFrame:
     """Mean item ABV (nulls skipped) and item count per style."""
-    return items.groupBy("beer_style").agg(F.avg("beer_abv").alias("abv"), F.count(F.lit(1)).alias("n"))
+    return items.groupBy("beer_style").agg(exact_avg("beer_abv").alias("abv"), F.count(F.lit(1)).alias("n"))
 
 
 def style_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +242,7 @@ FROM item_info WHERE beer_abv > 15"""
 
 PRODUCERS_SQL = ITEMS_SQL + """,
 producers AS (
-  SELECT brewery_id, avg(beer_abv) AS mean_abv, count(*) AS n FROM item_info GROUP BY brewery_id
+  SELECT brewery_id, avg(CAST(beer_abv AS DECIMAL(38,12))) AS mean_abv, count(*) AS n FROM item_info GROUP BY brewery_id
 ),
 ranked AS (
   SELECT row_number() OVER (ORDER BY mean_abv DESC NULLS LAST, brewery_id) AS position, *
@@ -258,7 +259,7 @@ SELECT p.mean_abv, p.n, c.review_id, c.brewery_id, c.brewery_name, c.review_time
 FROM ranked p JOIN clean c ON c.brewery_id = p.brewery_id WHERE p.position = 1"""
 
 STYLE_STRENGTH_BODY_SQL = ITEMS_SQL + """,
-styles AS (SELECT beer_style, avg(beer_abv) AS abv, count(*) AS n FROM item_info GROUP BY beer_style),
+styles AS (SELECT beer_style, avg(CAST(beer_abv AS DECIMAL(38,12))) AS abv, count(*) AS n FROM item_info GROUP BY beer_style),
 banded AS (
   SELECT *, CASE WHEN abv <= 5 THEN 'low' WHEN abv > 5 AND abv < 7 THEN 'medium'
                  WHEN abv >= 7 THEN 'high' END AS band

@@ -122,7 +122,7 @@ SELECT row_number() OVER (ORDER BY tot DESC NULLS LAST, beer_beerid) AS position
 FROM c ORDER BY tot DESC NULLS LAST, beer_beerid LIMIT 30"""
 
 BANDED_SQL = CATALOG_SQL + f""",
-styles AS (SELECT beer_style, avg(beer_abv) AS abv FROM item_info GROUP BY beer_style),
+styles AS (SELECT beer_style, avg(CAST(beer_abv AS DECIMAL(38,12))) AS abv FROM item_info GROUP BY beer_style),
 banded AS (
   SELECT beer_style, abv AS style_abv,
          CASE WHEN abv <= 5 THEN 'low' WHEN abv > 5 AND abv < 7 THEN 'medium'
