@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlens.operators.distributions import histogram_auto
-from brewlens.operators.rollup import item_table, rollup
-from brewlens.plans.items import ITEMS_SQL, style_strength_of
+from brewlens.operators.rollup import rollup
+from brewlens.plans.items import ITEMS_SQL, items_for, style_strength_of
 from brewlens.schema import ITEM, ITEM_MEASURES
+from brewlens.session import WorkArea
 from brewlens.sources.tables import read_reviews
 
 ABV_CAP = 20.0
@@ -43,9 +44,9 @@ def review_count_histogram_capped(spark: SparkSession, data_dir: str, cap: int =
     return histogram_auto(_review_counts(spark, data_dir).where(F.col("nreviews") <= cap), "nreviews")
 
 
-def style_abv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def style_abv_histogram(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Histogram of style mean ABV, used to choose the band edges."""
-    styles = style_strength_of(item_table(read_reviews(spark, data_dir)))
+    styles = style_strength_of(items_for(spark, data_dir, work))
     return histogram_auto(styles, "abv")
 
 

@@ -30,14 +30,22 @@ ROLLUP_COLUMNS = [ITEM, "nreviews", *ITEM_MEASURES]
 
 
 def shared_item_table(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
-    """The item table (measures and attributes), written once and read back.
+    """The item table (measures and attributes), written once per work area and read back.
 
     Jobs that derive several tables from the items (catalogue counts, style
     bands, candidates) would otherwise re-scan and re-shuffle the reviews for
-    every branch that prunes a different set of columns.
+    every branch that prunes a different set of columns; jobs run with the
+    same work area reuse the table written first.
     """
     work = work_area(spark, work)
-    return work.materialize(item_table(read_reviews(spark, data_dir)), "items")
+    return work.kept("items", data_dir, lambda: item_table(read_reviews(spark, data_dir)))
+
+
+def items_for(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """The item table: the work area's shared copy when one is given, else computed in the plan."""
+    if work is None:
+        return item_table(read_reviews(spark, data_dir))
+    return shared_item_table(spark, data_dir, work)
 
 
 def item_rollup_of(reviews: DataFrame) -> DataFrame:
@@ -47,8 +55,9 @@ def item_rollup_of(reviews: DataFrame) -> DataFrame:
 
 def item_rollup(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Item table: one row per item; written to the shared folder."""
-    work = work_area(spark, work)
-    return work.materialize(item_rollup_of(read_reviews(spark, data_dir)), "item_rollup")
+    if work is None:
+        return work_area(spark).materialize(item_rollup_of(read_reviews(spark, data_dir)), "item_rollup")
+    return work.materialize(shared_item_table(spark, data_dir, work).select(*ROLLUP_COLUMNS), "item_rollup")
 
 
 def catalog_of(items: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def item_catalog(spark: SparkSession, data_dir: str, work: WorkArea | None = Non
 
 def strong_items(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Every item above 15% mean ABV with its producer, ordered by producer name."""
-    items = item_table(read_reviews(spark, data_dir)).where(F.col("beer_abv") > STRONG_ABV)
+    items = items_for(spark, data_dir, work).where(F.col("beer_abv") > STRONG_ABV)
     ranked = with_positions(
         items, [F.col("brewery_name").asc_nulls_last(), F.col(ITEM).asc()], work=work
     )
@@ -104,11 +113,11 @@ def producer_order():
 
 def strongest_producers(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Producer ids ranked by the mean ABV of their items."""
-    producers = producer_abv_of(item_table(read_reviews(spark, data_dir)))
+    producers = producer_abv_of(items_for(spark, data_dir, work))
     return with_positions(producers, producer_order(), work=work).select("position", "brewery_id", "mean_abv", "n")
 
 
-def top_producer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_producer_reviews(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Every review row of the producer with the highest mean item ABV.
 
     The winner is one row (a global top-1 over the producer table), so it is
@@ -116,7 +125,7 @@ def top_producer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle.
     """
     reviews = read_reviews(spark, data_dir)
-    top = producer_abv_of(item_table(reviews)).orderBy(*producer_order()).limit(1)
+    top = producer_abv_of(items_for(spark, data_dir, work)).orderBy(*producer_order()).limit(1)
     return reviews.join(F.broadcast(top), "brewery_id", "inner").select("mean_abv", "n", *REVIEW_COLUMNS)
 
 
@@ -125,9 +134,9 @@ def style_strength_of(items: DataFrame) -> DataFrame:
     return items.groupBy("beer_style").agg(exact_avg("beer_abv").alias("abv"), F.count(F.lit(1)).alias("n"))
 
 
-def style_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def style_strength(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Mean item ABV and item count per style."""
-    return style_strength_of(item_table(read_reviews(spark, data_dir)))
+    return style_strength_of(items_for(spark, data_dir, work))
 
 
 def band_of(abv: str = "abv", low_max: float = LOW_BAND_MAX, high_min: float = HIGH_BAND_MIN):
@@ -144,17 +153,17 @@ def style_bands_of(items: DataFrame) -> DataFrame:
     return style_strength_of(items).withColumn("band", band_of())
 
 
-def style_abv_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def style_abv_bands(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Each style's mean item ABV, item count and strength band."""
-    return style_bands_of(item_table(read_reviews(spark, data_dir)))
+    return style_bands_of(items_for(spark, data_dir, work))
 
 
 BANDS = ["low", "medium", "high"]
 
 
-def band_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_item_totals(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Items per strength band, with empty bands reported as 0."""
-    bands = style_bands_of(item_table(read_reviews(spark, data_dir)))
+    bands = style_bands_of(items_for(spark, data_dir, work))
     totals = bands.where(F.col("band").isNotNull()).groupBy("band").agg(F.sum("n").alias("items"))
     all_bands = spark.createDataFrame([(b,) for b in BANDS], "band string")
     return all_bands.join(F.broadcast(totals), "band", "left").select(
@@ -162,9 +171,9 @@ def band_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_threshold_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_threshold_costs(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """How many items pass the review gate, lack an ABV, or both."""
-    items = item_rollup_of(read_reviews(spark, data_dir))
+    items = items_for(spark, data_dir, work)
     no_abv = F.col("beer_abv").isNull()
     return items.agg(
         F.count(F.lit(1)).alias("items"),

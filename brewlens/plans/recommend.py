@@ -8,18 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewlens.operators.ordering import top_k, with_positions
-from brewlens.operators.rollup import item_table
 from brewlens.plans.items import (
     CATALOG_SQL,
     ITEMS_SQL,
     ROLLUP_COLUMNS,
     catalog_of,
+    items_for,
     shared_item_table,
     style_bands_of,
 )
 from brewlens.schema import ASPECTS, ITEM, MIN_ASPECT, MIN_REVIEWS, RARITY_CUTOFF, SCORE_WEIGHTS
 from brewlens.session import WorkArea
-from brewlens.sources.tables import read_reviews
 
 
 def score(weights=SCORE_WEIGHTS) -> Column:
@@ -43,9 +42,9 @@ def rank_order() -> list[Column]:
     return [F.col("tot").desc_nulls_last(), F.col(ITEM).asc()]
 
 
-def item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_scores(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Every item's means and its weighted score, before any gate."""
-    items = item_table(read_reviews(spark, data_dir))
+    items = items_for(spark, data_dir, work)
     return items.select(*ROLLUP_COLUMNS, score().alias("tot"))
 
 
@@ -53,15 +52,17 @@ def candidates_of(items: DataFrame) -> DataFrame:
     return items.where(passes_gate()).withColumn("tot", score())
 
 
-def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_candidates(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Items passing the review and aspect minimums, with their score."""
-    items = item_table(read_reviews(spark, data_dir))
+    items = items_for(spark, data_dir, work)
     return candidates_of(items).select(*ROLLUP_COLUMNS, "tot")
 
 
-def best_candidates_top30(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+def best_candidates_top30(
+    spark: SparkSession, data_dir: str, k: int = 30, work: WorkArea | None = None
+) -> DataFrame:
     """The ``k`` highest-scoring candidates, numbered by position."""
-    items = item_table(read_reviews(spark, data_dir))
+    items = items_for(spark, data_dir, work)
     head = top_k(candidates_of(items).select(*ROLLUP_COLUMNS, "tot"), rank_order(), k)
     return head.select("position", *ROLLUP_COLUMNS, "tot")
 

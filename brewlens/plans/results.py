@@ -10,6 +10,7 @@ style), write every result and return the answers with where they are kept.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -80,15 +81,27 @@ def save_result(df: DataFrame, path: str) -> tuple[int, bool]:
     return written, same_shape and back.count() == written
 
 
+def _run(job: Job, spark: SparkSession, data_dir: str, work: WorkArea) -> DataFrame:
+    """Run ``job``, handing it the run's work area when it takes one."""
+    if "work" in inspect.signature(job).parameters:
+        return job(spark, data_dir, work=work)
+    return job(spark, data_dir)
+
+
 def write_results(
     spark: SparkSession, data_dir: str, jobs: dict[str, Job], root: str,
-    parameter_jobs: dict | None = None,
+    parameter_jobs: dict | None = None, work: WorkArea | None = None,
 ) -> DataFrame:
-    """Save each job's result under ``root``; one row per table written."""
+    """Save each job's result under ``root``; one row per table written.
+
+    All jobs share one work area, so intermediate tables they have in common
+    (the item table above all) are computed and written once per run.
+    """
+    work = work_area(spark, work)
     out = []
     for name, job in jobs.items():
         path = f"{root}/{name}"
-        rows, ok = save_result(job(spark, data_dir), path)
+        rows, ok = save_result(_run(job, spark, data_dir, work), path)
         out.append((name, None, path, rows, ok))
     for name, (param, values, job) in (parameter_jobs or {}).items():
         for value in values:

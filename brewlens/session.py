@@ -66,6 +66,7 @@ class WorkArea:
         self.spark = spark
         self.root = (root or shared_dir(spark)).rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
+        self._kept: dict[tuple[str, str], str] = {}
 
     def fresh(self, name: str) -> str:
         return f"{self.root}/brewlens/{name}/run-{self.run_id}-{uuid.uuid4().hex[:8]}"
@@ -87,6 +88,17 @@ class WorkArea:
         """Write ``df`` and read it back, cutting its lineage."""
         return self.spark.read.parquet(self.write(df, name))
 
+    def kept(self, name: str, source: str, build) -> DataFrame:
+        """The table ``name`` of ``source``, written on first use in this run and read back after.
+
+        Jobs that share a work area share such tables, so a run that derives
+        many results from one intermediate table computes it once.
+        """
+        key = (name, source)
+        if key not in self._kept:
+            self._kept[key] = self.write(build(), name)
+        return self.spark.read.parquet(self._kept[key])
+
 
 def work_area(spark: SparkSession, work: WorkArea | None = None) -> WorkArea:
     return work if work is not None else WorkArea(spark)
