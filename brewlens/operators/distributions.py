@@ -94,7 +94,9 @@ def grid_2d(points: DataFrame, group: str, x: str, y: str, bins: int) -> DataFra
     Per group and axis: width = (max - min) / bins and origin =
     floor(min / width) * width, so bins + 1 cells can occur; a constant axis
     has a single bin 0 starting at its value.  The per-group ranges form a
-    table with one row per group, broadcast to the points.
+    table with one row per group; the adaptive planner broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise, so
+    a grouping with many groups does not ship an unbounded table to every task.
     """
     ranges = points.groupBy(group).agg(
         F.min(x).alias("_x0"), F.max(x).alias("_x1"), F.min(y).alias("_y0"), F.max(y).alias("_y1")
@@ -105,7 +107,7 @@ def grid_2d(points: DataFrame, group: str, x: str, y: str, bins: int) -> DataFra
             f"_{a}o", F.when(F.col(f"_{a}w") > 0, F.floor(F.col(f"_{a}0") / F.col(f"_{a}w")) * F.col(f"_{a}w"))
             .otherwise(F.col(f"_{a}0"))
         )
-    joined = points.join(F.broadcast(ranges), group)
+    joined = points.join(ranges, group)
 
     def idx(a: str, c: str) -> Column:
         return F.when(F.col(f"_{a}w") > 0, bin_index(F.col(c), F.col(f"_{a}o"), F.col(f"_{a}w"))).otherwise(0)
@@ -194,8 +196,9 @@ def box_stats(long: DataFrame, group: Sequence[str], value: str, work: WorkArea
     lo_fence = F.col("q1") - 1.5 * F.col("_iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("_iqr")
     v = F.col(value)
-    # one quartile row per group; callers pass a bounded set of groups
-    joined = long.where(v.isNotNull()).join(F.broadcast(q), g)
+    # one quartile row per group: broadcast by the adaptive planner when it is
+    # measured small, a shuffle join when there are many groups
+    joined = long.where(v.isNotNull()).join(q, g)
     return joined.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),

@@ -75,6 +75,9 @@ def percent_rank_of_sizes(sizes: DataFrame, size_col: str, out: str) -> DataFram
     Groups are first folded into one row per distinct size: k distinct sizes
     need at least 1 + 2 + ... + k rows, so that table has at most sqrt(2N)
     rows for N rows in all and the single-partition window over it is cheap.
+    That bound still grows with the data, so the join back carries no
+    broadcast hint: the adaptive planner broadcasts the table when its
+    measured size is small and shuffles it otherwise.
     """
     freq = sizes.groupBy(size_col).agg((F.col(size_col) * F.count(F.lit(1))).alias("_rows"))
     ordered = Window.orderBy(size_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -86,4 +89,4 @@ def percent_rank_of_sizes(sizes: DataFrame, size_col: str, out: str) -> DataFram
             (F.sum("_rows").over(whole) - 1).cast("double"),
         ).alias(out),
     )
-    return sizes.join(F.broadcast(freq), size_col, "left")
+    return sizes.join(freq, size_col, "left")
