@@ -20,6 +20,7 @@ from brewlens.schema import (
     ITEM_MEASURES,
     LOW_BAND_MAX,
     MIN_REVIEWS,
+    PRODUCER,
     REVIEW_COLUMNS,
     STRONG_ABV,
 )
@@ -117,6 +118,39 @@ def strongest_producers(spark: SparkSession, data_dir: str, work: WorkArea | Non
     return with_positions(producers, producer_order(), work=work).select("position", "brewery_id", "mean_abv", "n")
 
 
+def producer_rollup_of(reviews: DataFrame) -> DataFrame:
+    """Per producer id: distinct items, reviews and strict means of the ratings and ABV.
+
+    The counterpart of the item rollup one level up, grouped by the producer
+    id each review carries.  It runs as two grouped aggregations: by
+    (producer, item) and then by producer, carrying row counts, non-null
+    counts and sums.  The first shuffle spreads a producer holding a large
+    share of all reviews over its items, the second moves one pre-aggregated
+    row per item, and the distinct item count needs no separate distinct
+    pass.  A mean is null when any of the producer's reviews lacks the value.
+    Every buffer is fixed-width, so both steps are hash aggregations; names
+    are not keys and are left to the item catalogue.
+    """
+    per_item = reviews.groupBy(PRODUCER, ITEM).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count(c).alias(f"_c_{c}") for c in ITEM_MEASURES],
+        *[F.sum(c).alias(f"_s_{c}") for c in ITEM_MEASURES],
+    )
+    return per_item.groupBy(PRODUCER).agg(
+        F.count(F.lit(1)).alias("nitems"),
+        F.sum("_n").alias("nreviews"),
+        *[
+            F.when(F.sum(f"_c_{c}") == F.sum("_n"), F.sum(f"_s_{c}") / F.sum("_n")).alias(c)
+            for c in ITEM_MEASURES
+        ],
+    )
+
+
+def producer_rollup(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """Producer table: one row per producer id with its item and review counts and mean ratings."""
+    return producer_rollup_of(read_reviews(spark, data_dir))
+
+
 def top_producer_reviews(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Every review row of the producer with the highest mean item ABV.
 
@@ -290,3 +324,13 @@ SELECT count(*) AS items,
        CAST(sum(CASE WHEN beer_abv IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS items_no_abv,
        CAST(sum(CASE WHEN beer_abv IS NULL AND nreviews > 5 THEN 1 ELSE 0 END) AS BIGINT) AS items_no_abv_over_5
 FROM item_info"""
+
+PRODUCER_ROLLUP_SQL = "WITH " + CLEAN_REVIEWS_SQL + """
+SELECT brewery_id, count(DISTINCT beer_beerid) AS nitems, count(*) AS nreviews,
+       CASE WHEN count(review_overall) = count(*) THEN avg(review_overall) END AS review_overall,
+       CASE WHEN count(review_aroma) = count(*) THEN avg(review_aroma) END AS review_aroma,
+       CASE WHEN count(review_appearance) = count(*) THEN avg(review_appearance) END AS review_appearance,
+       CASE WHEN count(review_palate) = count(*) THEN avg(review_palate) END AS review_palate,
+       CASE WHEN count(review_taste) = count(*) THEN avg(review_taste) END AS review_taste,
+       CASE WHEN count(beer_abv) = count(*) THEN avg(beer_abv) END AS beer_abv
+FROM clean GROUP BY brewery_id"""

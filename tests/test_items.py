@@ -8,6 +8,7 @@ from tests.conftest import assert_matches_sql, rows
 CASES = [
     (P.item_rollup, P.ITEM_ROLLUP_SQL),
     (P.item_catalog, P.ITEM_CATALOG_SQL),
+    (P.producer_rollup, P.PRODUCER_ROLLUP_SQL),
     (P.strong_items, P.STRONG_ITEMS_SQL),
     (P.strongest_producers, P.STRONGEST_PRODUCERS_SQL),
     (P.top_producer_reviews, P.TOP_PRODUCER_REVIEWS_SQL),
@@ -28,3 +29,31 @@ def test_item_jobs_match_sql(spark, request, job, sql, scale):
 def test_rollup_counts_every_row(spark, medium):
     total = spark.read.parquet(f"{medium}/beer_reviews.parquet").count()
     assert P.item_rollup(spark, medium).agg(F.sum("nreviews")).first()[0] == total
+
+
+def test_producer_rollup_counts_every_row_and_item(spark, medium):
+    reviews = spark.read.parquet(f"{medium}/beer_reviews.parquet")
+    got = P.producer_rollup(spark, medium).agg(F.sum("nreviews"), F.sum("nitems")).first()
+    pairs = reviews.select("brewery_id", "beer_beerid").distinct().count()
+    assert (got[0], got[1]) == (reviews.count(), pairs)
+
+
+def test_producer_rollup_on_hand_built_rows(spark):
+    # made-up reviews: producer 1 has two items, one review repeated and one
+    # without an ABV; producer 2 has a single complete review
+    cols = "review_id long, brewery_id long, beer_beerid long, review_overall double, review_aroma double, " \
+           "review_appearance double, review_palate double, review_taste double, beer_abv double"
+    data = [
+        (1, 1, 10, 4.0, 3.5, 4.0, 3.0, 4.5, 5.0),
+        (2, 1, 10, 3.0, 3.0, 3.5, 3.5, 3.0, 5.0),
+        (2, 1, 10, 3.0, 3.0, 3.5, 3.5, 3.0, 5.0),
+        (3, 1, 11, 5.0, 4.5, 4.5, 4.0, 5.0, None),
+        (4, 2, 20, 2.0, 2.5, 3.0, 2.0, 2.5, 8.0),
+    ]
+    got = {r["brewery_id"]: r.asDict() for r in P.producer_rollup_of(spark.createDataFrame(data, cols)).collect()}
+    assert set(got) == {1, 2}
+    assert (got[1]["nitems"], got[1]["nreviews"]) == (2, 4)
+    assert got[1]["review_overall"] == pytest.approx((4.0 + 3.0 + 3.0 + 5.0) / 4)
+    assert got[1]["review_taste"] == pytest.approx((4.5 + 3.0 + 3.0 + 5.0) / 4)
+    assert got[1]["beer_abv"] is None
+    assert (got[2]["nitems"], got[2]["nreviews"], got[2]["beer_abv"]) == (1, 1, 8.0)
