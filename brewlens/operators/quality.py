@@ -121,15 +121,29 @@ def null_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(name) for name, c in columns.items()])
 
 
+# log2 of the register count of the approximate distinct-count sketches:
+# 2^16 registers give a relative standard error of about 0.4%
+SKETCH_LG_K = 16
+
+
 def cardinalities(df: DataFrame, columns: dict[str, str], approx: bool = False) -> DataFrame:
     """One row: distinct values per column, null counted as a value of its own.
 
-    The approximate form uses HyperLogLog++ sketches at 1% relative error.
+    The approximate form merges HyperLogLog sketches (``hll_sketch_agg``):
+    each task builds a fixed-size binary sketch per column and only the
+    sketches move, so the cost is one scan whatever the cardinality.
+    Columns of other types than integers, strings and binary are sketched
+    through their string form.
     """
+    sketchable = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+    types = {f.name: f.dataType for f in df.schema.fields}
+
     def count(c: str):
         if not approx:
             return distinct_count_with_null(c)
-        return (F.approx_count_distinct(c, 0.01) + F.max(F.col(c).isNull().cast("long"))).cast("long")
+        v = F.col(c) if isinstance(types[c], sketchable) else F.col(c).cast("string")
+        estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, SKETCH_LG_K)), F.lit(0))
+        return (estimate + F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0))).cast("long")
 
     return df.agg(*[count(c).alias(name) for name, c in columns.items()])
 

@@ -78,3 +78,17 @@ def test_approx_style_rating_quartiles(spark, medium):
     assert row["n"] == len(vals)
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         assert _rank_ok(vals, row[name], p)
+
+
+def test_approx_cardinalities_count_null_and_sketch_other_types(spark):
+    from brewlens.operators.quality import cardinalities
+
+    rows = [(i % 50, None if i % 7 == 0 else f"n{i % 30}", float(i % 40) / 2) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, name string, x double")
+    cols = {"k": "k", "name": "name", "x": "x"}
+    exact = cardinalities(df, cols).first().asDict()
+    approx = cardinalities(df, cols, approx=True).first().asDict()
+    assert exact == {"k": 50, "name": 31, "x": 40}
+    assert approx == exact  # small counts are exact in the sketch
+    empty = cardinalities(df.limit(0), cols, approx=True).first().asDict()
+    assert empty == {"k": 0, "name": 0, "x": 0}
