@@ -5,7 +5,10 @@ is handled by ``foreachBatch`` with ordinary distributed DataFrame steps:
 
 * the batch is reduced to the latest delivery per review_id;
 * those are compared with the versions already kept, and only newer ones
-  become changes (a redelivery of the same version changes nothing);
+  become changes (a redelivery of the same version changes nothing); the
+  versions table is partitioned by a hash bucket of review_id and a batch
+  reads only the buckets its reviews fall in, so a small batch looks up a
+  fraction of the history instead of all of it;
 * a change adds its new version and retracts the old one from the item and
   style figures, which are kept as signed sums (count, sum, null count and,
   for styles, sum of squares), so a correction replaces an item's figures;
@@ -37,6 +40,15 @@ from brewlens.sources.tables import table_path, utc_timestamp
 
 STYLE_FIGURES = {"aroma": "review_aroma", "appearance": "review_appearance", "score": "review_overall"}
 PARTS = ("versions", "items", "styles", "nulls")
+# hash buckets of review_id that partition the versions table.  A table keeps
+# the count it was created with, since lookups find a review's earlier
+# versions by its bucket.  More buckets prune more for small batches but
+# write more, smaller files per batch.
+VERSION_BUCKETS = 16
+
+
+def version_bucket() -> Column:
+    return F.pmod(F.xxhash64("review_id"), F.lit(VERSION_BUCKETS)).cast("int")
 
 
 def feed_schema(spark: SparkSession, data_dir: str) -> T.StructType:
@@ -112,17 +124,23 @@ class FeedTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def _committed(self, part: str, schema: T.StructType) -> DataFrame:
+    def _committed(self, part: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
         """Rows of ``part`` written by committed attempts.
 
         The commit table has one row per batch; the join is left to the
-        adaptive planner, which broadcasts it while it is small.
+        adaptive planner, which broadcasts it while it is small.  For the
+        versions table, ``buckets`` restricts the read to those bucket
+        partitions (a partition filter, so other buckets are not listed or read).
         """
         path = f"{self.root}/{part}"
-        full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+        extra = [T.StructField("_bucket", T.IntegerType())] if part == "versions" else []
+        full = T.StructType(schema.fields + extra + [T.StructField("batch", T.LongType()),
+                                                     T.StructField("attempt", T.StringType())])
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(full).parquet(path)
+        if buckets is not None:
+            rows = rows.where(F.col("_bucket").isin(buckets))
         return rows.join(self.commits(), ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
 
     def _schemas(self, feed: T.StructType) -> dict[str, T.StructType]:
@@ -137,9 +155,13 @@ class FeedTables:
 
     # -- readers of the current tables -------------------------------------
 
-    def current_reviews(self, feed: T.StructType) -> DataFrame:
-        """Latest version of every review delivered so far (15 feed columns)."""
-        return latest_per_review(self._committed("versions", self._schemas(feed)["versions"])).select(*FEED_COLUMNS)
+    def current_reviews(self, feed: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        """Latest version of every review delivered so far (15 feed columns).
+
+        With ``buckets``, only the reviews whose review_id hashes to one of them.
+        """
+        versions = self._committed("versions", self._schemas(feed)["versions"], buckets)
+        return latest_per_review(versions).select(*FEED_COLUMNS)
 
     def item_rollup(self, feed: T.StructType) -> DataFrame:
         sums = _sum_by(self._committed("items", self._schemas(feed)["items"]), ITEM).where(F.col("n") > 0)
@@ -171,8 +193,11 @@ class FeedTables:
     # -- one micro-batch ---------------------------------------------------
 
     def _write(self, df: DataFrame, part: str, batch_id: int, attempt: str) -> None:
+        keys = ["batch", "attempt"]
+        if part == "versions":
+            df, keys = df.withColumn("_bucket", version_bucket()), ["_bucket", *keys]
         df.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt)) \
-            .write.mode("append").partitionBy("batch", "attempt").parquet(f"{self.root}/{part}")
+            .write.mode("append").partitionBy(*keys).parquet(f"{self.root}/{part}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw feed rows into the tables; a replayed batch is skipped."""
@@ -191,8 +216,15 @@ class FeedTables:
             self._write(counts.select(F.col("_rows").alias("rows"), stacked.alias("_c")).select(
                 "_c.column_name", "rows", "_c.nulls"), "nulls", batch_id, attempt)
         if "versions" in self.parts:
-            latest = latest_per_review(rows)
-            known = self.current_reviews(feed).join(latest.select("review_id"), "review_id", "left_semi")
+            staging = f"{self.root}/staging/batch={batch_id}/attempt={attempt}"
+            # the batch's latest versions are written once: the bucket list and the
+            # comparison below read them without going back to the batch's source
+            latest_per_review(rows).withColumn("_bucket", version_bucket()).write.parquet(f"{staging}/latest")
+            latest = self.spark.read.parquet(f"{staging}/latest")
+            # at most VERSION_BUCKETS small integers reach the driver
+            buckets = [r[0] for r in latest.select("_bucket").distinct().collect()]
+            latest = latest.drop("_bucket")
+            known = self.current_reviews(feed, buckets).join(latest.select("review_id"), "review_id", "left_semi")
             pairs = latest.alias("new").join(known.alias("old"), "review_id", "left")
             changed = pairs.where(F.col("old.ingested_at").isNull() | (F.col("new.ingested_at") > F.col("old.ingested_at")))
             new_rows = changed.select("review_id", *[F.col(f"new.{c}").alias(c) for c in FEED_COLUMNS[1:]])
@@ -200,10 +232,9 @@ class FeedTables:
                 "review_id", *[F.col(f"old.{c}").alias(c) for c in FEED_COLUMNS[1:]]
             )
             # the changes are computed once and reused for every part written below
-            staged = f"{self.root}/staging/batch={batch_id}/attempt={attempt}"
             new_rows.withColumn("_sign", F.lit(1)).unionByName(old_rows.withColumn("_sign", F.lit(-1))) \
-                .write.parquet(staged)
-            signed = self.spark.read.parquet(staged)
+                .write.parquet(f"{staging}/signed")
+            signed = self.spark.read.parquet(f"{staging}/signed")
             self._write(signed.where(F.col("_sign") == 1).select(*FEED_COLUMNS), "versions", batch_id, attempt)
             if "items" in self.parts:
                 contrib = signed.select(ITEM, *_item_contribution(F.col("_sign").cast("long")))

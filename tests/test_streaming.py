@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brewlens.sources.tables import table_path
 from brewlens.streaming import jobs as J
@@ -101,3 +102,18 @@ def test_redelivery_and_correction(spark):
     assert styles["T"]["avg_score"] == 5.0
     nulls = {r["column_name"]: r for r in tables.null_counts(first.schema).collect()}
     assert nulls["review_id"]["rows"] == 4
+
+
+def test_bucket_lookup_reads_only_the_given_buckets(spark, odd):
+    from brewlens.streaming.feed import version_bucket
+
+    source = table_path(odd, "review_feed")
+    tables = J.stream_feed(spark, odd, ("versions",))
+    schema = clean_feed_rows(spark.read.parquet(source)).schema
+    everything = tables.current_reviews(schema).withColumn("_b", version_bucket())
+    picked = [3, 17]
+    some = tables.current_reviews(schema, picked)
+    assert_rows_equal(rows(some), rows(everything.where(F.col("_b").isin(picked)).drop("_b")))
+    assert some.count() > 0
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "_bucket" in plan.split("PartitionFilters")[1].split("]")[0]
