@@ -41,9 +41,11 @@ ANALYSIS_RESULTS: dict[str, Job] = {
     "style_marginal_box_stats": styles.style_marginal_box_stats,
 }
 
-# Results computed once per value of a parameter: (parameter name, values, job of the value).
-PARAMETER_RESULTS: dict[str, tuple[str, tuple, Callable[[SparkSession, str, object], DataFrame]]] = {
-    "top_style_ellipses": ("k", TOP_STYLE_SWEEP, lambda s, d, k: styles.top_style_ellipses(s, d, (k,))),
+# Results over several values of a parameter: (parameter name, values, job of
+# the values).  The job computes all values at once and returns the parameter
+# as a column; the table is written with one folder per value.
+PARAMETER_RESULTS: dict[str, tuple[str, tuple, Callable[[SparkSession, str, tuple], DataFrame]]] = {
+    "top_style_ellipses": ("k", TOP_STYLE_SWEEP, styles.top_style_ellipses),
 }
 
 # The audit results the full run keeps beside the analysis.
@@ -81,6 +83,25 @@ def save_result(df: DataFrame, path: str) -> tuple[int, bool]:
     return written, same_shape and back.count() == written
 
 
+def save_partitioned_result(df: DataFrame, path: str, param: str) -> tuple[dict, bool]:
+    """Write ``df`` under ``path`` with one folder per value of ``param`` and read it back.
+
+    Returns the rows written per value and whether the read-back matches:
+    the same columns and, summed over the values, the rows observed while
+    writing.  A value without rows gets no folder.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(param).parquet(path)
+    written = int(seen.get["rows"])
+    if written == 0:
+        return {}, True
+    back = df.sparkSession.read.parquet(path)
+    # one row per parameter value
+    counts = {r[param]: int(r["count"]) for r in back.groupBy(param).count().collect()}
+    same_columns = sorted(back.columns) == sorted(df.columns)
+    return counts, same_columns and sum(counts.values()) == written
+
+
 def _run(job: Job, spark: SparkSession, data_dir: str, work: WorkArea) -> DataFrame:
     """Run ``job``, handing it the run's work area when it takes one."""
     if "work" in inspect.signature(job).parameters:
@@ -104,10 +125,10 @@ def write_results(
         rows, ok = save_result(_run(job, spark, data_dir, work), path)
         out.append((name, None, path, rows, ok))
     for name, (param, values, job) in (parameter_jobs or {}).items():
+        path = f"{root}/{name}"
+        counts, ok = save_partitioned_result(job(spark, data_dir, tuple(values)), path, param)
         for value in values:
-            path = f"{root}/{name}/{param}={value}"
-            rows, ok = save_result(job(spark, data_dir, value), path)
-            out.append((name, f"{param}={value}", path, rows, ok))
+            out.append((name, f"{param}={value}", f"{path}/{param}={value}", counts.get(value, 0), ok))
     return spark.createDataFrame(out, WRITTEN_SCHEMA)
 
 

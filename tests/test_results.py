@@ -32,3 +32,19 @@ def test_full_run_answers_four_questions(spark, small):
     answers = full_analysis_run(spark, small).collect()
     assert len(answers) == 4
     assert all(a["answer"] and a["path"] for a in answers)
+
+
+def test_parameter_result_has_one_folder_per_value(spark, small):
+    from brewlens.plans import styles
+    from brewlens.plans.results import save_partitioned_result
+
+    ell = styles.top_style_ellipses(spark, small)
+    path = tempfile.mkdtemp(prefix="param-", dir=tempfile.gettempdir()) + "/ellipses"
+    counts, ok = save_partitioned_result(ell, path, "k")
+    assert ok and set(counts) == {3, 5, 7}
+    for k in (3, 5, 7):
+        expected = ell.where(F.col("k") == k).drop("k")
+        assert_rows_equal(rows(spark.read.parquet(f"{path}/k={k}")), rows(expected))
+        assert counts[k] == expected.count()
+    empty_path = tempfile.mkdtemp(prefix="param-", dir=tempfile.gettempdir()) + "/empty"
+    assert save_partitioned_result(ell.limit(0), empty_path, "k") == ({}, True)
