@@ -117,3 +117,13 @@ def test_bucket_lookup_reads_only_the_given_buckets(spark, odd):
     assert some.count() > 0
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "_bucket" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_version_buckets_stay_fixed(spark):
+    # a kept versions table is looked up by these buckets, so the formula must not drift
+    from brewlens.streaming.feed import VERSION_BUCKETS, version_bucket
+
+    ids = spark.createDataFrame([(i,) for i in (0, 1, 2, 42, 123456789, -5)], "review_id long")
+    got = [tuple(r) for r in ids.select("review_id", version_bucket().alias("b")).collect()]
+    assert VERSION_BUCKETS == 16
+    assert got == [(0, 12), (1, 2), (2, 13), (42, 14), (123456789, 15), (-5, 12)]
