@@ -199,6 +199,22 @@ class FeedTables:
         df.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt)) \
             .write.mode("append").partitionBy(*keys).parquet(f"{self.root}/{part}")
 
+    def _check_layout(self) -> None:
+        """Record the bucket count on first use; stop if a kept table used another.
+
+        Earlier versions are found by their bucket, so a table read with a
+        different count would silently miss them.
+        """
+        path = f"{self.root}/layout"
+        if self._exists(path):
+            kept = self.spark.read.parquet(path).first()["version_buckets"]
+            if kept != VERSION_BUCKETS:
+                raise ValueError(
+                    f"the versions table under {self.root} uses {kept} buckets, not {VERSION_BUCKETS}"
+                )
+        else:
+            self.spark.createDataFrame([(VERSION_BUCKETS,)], "version_buckets int").write.parquet(path)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw feed rows into the tables; a replayed batch is skipped."""
         if self.commits().where(F.col("batch") == batch_id).limit(1).count():
@@ -216,6 +232,7 @@ class FeedTables:
             self._write(counts.select(F.col("_rows").alias("rows"), stacked.alias("_c")).select(
                 "_c.column_name", "rows", "_c.nulls"), "nulls", batch_id, attempt)
         if "versions" in self.parts:
+            self._check_layout()
             staging = f"{self.root}/staging/batch={batch_id}/attempt={attempt}"
             # the batch's latest versions are written once: the bucket list and the
             # comparison below read them without going back to the batch's source

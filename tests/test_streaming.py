@@ -127,3 +127,11 @@ def test_version_buckets_stay_fixed(spark):
     got = [tuple(r) for r in ids.select("review_id", version_bucket().alias("b")).collect()]
     assert VERSION_BUCKETS == 16
     assert got == [(0, 12), (1, 2), (2, 13), (42, 14), (123456789, 15), (-5, 12)]
+
+
+def test_table_with_another_bucket_count_is_refused(spark, odd):
+    root = _scratch("feed-tables-")
+    spark.createDataFrame([(8,)], "version_buckets int").write.parquet(f"{root}/layout")
+    feed = spark.read.parquet(table_path(odd, "review_feed"))
+    with pytest.raises(ValueError, match="8 buckets"):
+        FeedTables(spark, root).apply_batch(feed, 0)
