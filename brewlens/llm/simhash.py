@@ -138,6 +138,18 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     return pairs.select("own", "other").mapInArrow(compare, "a long, b long").distinct()
 
 
+def group_fingerprints(hashed: DataFrame, max_distance: int, work: WorkArea) -> DataFrame:
+    """(id, simhash, component_id) from a written table of (id, simhash)."""
+    first = work.materialize(hashed.groupBy("simhash").agg(F.min("id").alias("first_id")), "fingerprint_ids")
+    joined = connected_components(fingerprint_links(first, max_distance), work)
+    reached = first.join(joined.withColumnRenamed("node", "simhash"), "simhash", "left").select(
+        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
+    )
+    smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    component = reached.join(smallest, "component").select("simhash", "component_id")
+    return hashed.join(component, "simhash").select("id", "simhash", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -157,14 +169,28 @@ def near_duplicate_groups(
     work = work_area(docs.sparkSession, work)
     narrow = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     hashed = work.materialize(with_fingerprints(narrow, "text", shingle_words).select("id", "simhash"), "fingerprints")
-    first = work.materialize(hashed.groupBy("simhash").agg(F.min("id").alias("first_id")), "fingerprint_ids")
-    joined = connected_components(fingerprint_links(first, max_distance), work)
-    reached = first.join(joined.withColumnRenamed("node", "simhash"), "simhash", "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
-    )
-    smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    component = reached.join(smallest, "component").select("simhash", "component_id")
-    return hashed.join(component, "simhash").select(F.col("id").alias(id_column), "simhash", "component_id")
+    return group_fingerprints(hashed, max_distance, work).withColumnRenamed("id", id_column)
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    work: WorkArea | None = None,
+) -> DataFrame:
+    """The rows of ``docs`` with one row, the first read, of each near-duplicate group.
+
+    Rows are told apart by a number of their own, so repeated ids and repeated
+    rows need no care.
+    """
+    work = work_area(docs.sparkSession, work)
+    columns = [f"column_{i}" for i in range(len(docs.columns))]  # so that no name clashes with the two added ones
+    renamed = with_fingerprints(docs.toDF(*columns), columns[docs.columns.index(text_column)], shingle_words)
+    numbered = work.materialize(renamed.withColumn("id", F.monotonically_increasing_id()), "numbered_documents")
+    groups = group_fingerprints(numbered.select("id", "simhash"), max_distance, work)
+    first = groups.where("id = component_id").select("id")
+    return numbered.join(first, "id", "left_semi").select(*columns).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

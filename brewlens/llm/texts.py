@@ -49,7 +49,7 @@ class Words:
         coded = parts.flatten().dictionary_encode()
         self.distinct = coded.dictionary
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        bounds = parts.offsets.to_numpy()
+        bounds = parts.offsets.to_numpy().astype(np.int64)
         if len(codes) and (empty := pc.index(self.distinct, pa.scalar(b"", self.distinct.type)).as_py()) >= 0:
             full = codes != empty
             bounds = np.concatenate(([0], np.cumsum(full)))[bounds]

@@ -86,3 +86,11 @@ def test_job_over_documents(spark, small):
     expected = brute_components(pairs, docs)
     got = s.document_groups(spark, small).collect()
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in got} == {d: (f"{docs[d]:016x}", expected[d]) for d in docs}
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(5, text, 1), (3, text, 2), (3, text, 2), (None, text.upper(), 3), (8, None, 4), (9, " ", 5), (12, "alone here now", 6)]
+    docs = spark.createDataFrame(rows, "id long, text string, simhash int").coalesce(1)
+    assert [tuple(r) for r in s.without_near_duplicates(docs).orderBy("simhash").collect()] == [rows[0], rows[4], rows[6]]
+    assert s.without_near_duplicates(docs.limit(0)).count() == 0
