@@ -49,7 +49,8 @@ SPACED_OUT = 3
 WORD_FEATURES = 5_000
 LEAST_DOCUMENTS = 3
 
-BLOCK_BYTES = 16_000_000
+#: Text whose words are held as Python strings at a time.
+BLOCK_BYTES = 4_000_000
 TRIPLE = re.compile(r"(.)\1\1")
 
 
