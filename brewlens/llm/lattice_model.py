@@ -34,7 +34,7 @@ COMMON_WORDS = 400_000
 COMMON_BYTES = 64
 
 #: The text block that one count table covers.
-COUNT_BYTES = 16_000_000
+COUNT_BYTES = 8_000_000
 
 #: The token that ends a text.
 END = b""
