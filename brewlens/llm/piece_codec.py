@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from brewlens.llm.pieces import PART_END, Vocabulary, load_vocabulary, search, units
 from brewlens.llm.texts import Words, append_columns
@@ -86,9 +86,23 @@ def decode(
     return kept.mapInArrow(run, schema)
 
 
+def encode_restorable(
+    docs: DataFrame, text_column: str = "text", ids_column: str = "piece_ids", vocabulary: Vocabulary | None = None
+) -> DataFrame:
+    """As ``encode``, with ``restored``: whether decoding the ids, in the same task, gives the very text."""
+    vocabulary = vocabulary or load_vocabulary()
+    written = pa.array(vocabulary.written, pa.binary())
+    result = StructType([StructField(ids_column, ArrayType(IntegerType())), StructField("restored", BooleanType())])
+
+    def describe(texts: list[bytes | None]) -> list[pa.Array]:
+        ids = encode_block(texts, vocabulary)
+        same = pc.equal(decode_block(ids, written).cast(pa.binary()), pa.array(texts, pa.binary()))
+        return [ids, pc.fill_null(same, True)]  # null texts have null ids
+
+    return append_columns(docs, text_column, result, describe)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, how many they are, and whether decoding them restores the text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs)).select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
-    )
+    return encode_restorable(docs).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 BYTE_WEIGHT = -30.0
 
 #: Prefix-tree bytes searched at a time.
-SEARCH_BYTES = 2_000_000
+SEARCH_BYTES = 1_000_000
 
 #: Separates the parts of a text; no UTF-8 text holds this byte.
 PART_END = b"\xff"

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Text bytes that a task works on at a time, whatever the number of rows.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
+
+#: Rows of whole texts that Spark hands to a task at a time; its default of 10,000 can fill an executor.
+BATCH_ROWS = 2_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 #: Lower-cases A-Z and turns every white-space byte into a space.
 SPACED = bytes(32 if b in b"\t\n\v\f\r" else b for b in range(256)).lower()
@@ -77,8 +81,12 @@ def append_columns(
 
     Texts reach ``describe`` as UTF-8 bytes, a block at a time, without a
     shuffle.  As with ``withColumn``, a result replaces an input column of
-    the same name.
+    the same name.  Lowers the session's Arrow batches to BATCH_ROWS rows, so
+    that a batch of long texts fits in memory.
     """
+    settings = rows.sparkSession.conf
+    if not 0 < int(settings.get(BATCH_SETTING)) <= BATCH_ROWS:
+        settings.set(BATCH_SETTING, str(BATCH_ROWS))
     taken = {name.lower() for name in results.names}
     if text_column.lower() in taken:
         raise ValueError(f"a result column has the text column's name, {text_column}")

@@ -58,8 +58,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their piece ids, and whether decoding these restores the text."""
-    encoded = piece_codec.decode(piece_codec.encode(docs, ids_column="piece_ids"), ids_column="piece_ids", text_column="decoded")
-    return encoded.withColumn("restored", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    return piece_codec.encode_restorable(docs)
 
 
 STAGES = [
