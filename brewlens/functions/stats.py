@@ -36,6 +36,27 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     return h
 
 
+def _upper_gamma(b: float, y: float) -> float:
+    """The regularized upper incomplete gamma function Q(b, y) for b = 1/2, 1, 3/2, ..."""
+    at = 0.5 if b % 1 else 1.0
+    total = math.erfc(math.sqrt(y)) if b % 1 else math.exp(-y)
+    while at < b:
+        total += math.exp(at * math.log(y) - y - math.lgamma(at + 1)) if y > 0 else 0.0
+        at += 1.0
+    return total
+
+
+def _upper_tail(d1: float, d2: float, odds: float) -> float:
+    """I_x(d2/2, d1/2) at x = 1 / (1 + odds).
+
+    With very many degrees of freedom x is too near 1 to compute with; the
+    distribution is then a chi-square of d1 degrees, up to terms in 1/d2^2.
+    """
+    if d2 > 1e7 and d1 < 100 and d1 == int(d1):
+        return _upper_gamma(d1 / 2, (d2 / 2 + (d1 / 2 - 1) / 2) * math.log1p(odds))
+    return regularized_beta(d2 / 2.0, d1 / 2.0, 1.0 / (1.0 + odds))
+
+
 def regularized_beta(a: float, b: float, x: float) -> float:
     """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
     if x <= 0.0:
@@ -56,7 +77,7 @@ def t_two_sided_p(t: float | None, df: float) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    return _upper_tail(1, df, t * t / df)
 
 
 def f_upper_p(f: float | None, d1: float, d2: float) -> float | None:
@@ -67,4 +88,4 @@ def f_upper_p(f: float | None, d1: float, d2: float) -> float | None:
         return 0.0
     if f <= 0:
         return 1.0
-    return regularized_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return _upper_tail(d1, d2, d1 * f / d2)

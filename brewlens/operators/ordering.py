@@ -30,6 +30,16 @@ def _null_safe(left: str, right: str, keys: Sequence[str]) -> list[Column]:
     return [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
 
 
+#: A lookup table of at most so many narrow rows is sent to the tasks, sparing a shuffle of the large side.
+SMALL_ROWS = 50_000
+
+
+def sent_if_small(table: DataFrame, work: WorkArea) -> DataFrame:
+    """``table``, written and counted, marked for broadcast if it has SMALL_ROWS rows at most."""
+    written = work.materialize(table, "lookups")
+    return F.broadcast(written) if written.count() <= SMALL_ROWS else written
+
+
 def with_positions(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -56,7 +66,7 @@ def with_positions(
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     joined = tagged.alias("t").join(
-        per.alias("p"), [F.col("t._part") == F.col("p._part"), *_null_safe("t", "p", groups)]
+        sent_if_small(per, work).alias("p"), [F.col("t._part") == F.col("p._part"), *_null_safe("t", "p", groups)]
     )
     position = F.col("p._off") + F.col("t._idx") - F.col("p._first") + 1
     return joined.select(*[F.col(f"t.{c}") for c in df.columns], position.alias(out))
@@ -129,7 +139,7 @@ def exact_quantiles(
 
     rank_end = F.col("g._off") + F.col("r._end") - F.col("g._base")
     hit = ranked.alias("r").join(
-        targets.alias("g"),
+        sent_if_small(targets, work).alias("g"),
         [F.col("r._part") == F.col("g._part"), *_null_safe("r", "g", groups),
          F.col("g.k") > rank_end - F.col("r._w"), F.col("g.k") <= rank_end],
     )

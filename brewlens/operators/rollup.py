@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlens.functions.nulls import strict_avg
@@ -22,26 +22,32 @@ def rollup(
     """One row per key: row count and the strict mean of each measure.
 
     With ``attributes``, also keeps those columns from the key's row with the
-    smallest ``first_by`` (the stand-in for "first row in file order").  All of
-    it is one grouped aggregation, so the reviews are shuffled once, after a
-    map-side partial aggregation that also absorbs hot keys.
+    smallest ``first_by`` (the stand-in for "first row in file order").  Rows
+    are then folded by key and attributes first, with fixed-size counts and
+    sums, and the few rows left of each key second; only the attributes named
+    are read.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    aggs: list[Column] = [F.count(F.lit(1)).alias(count_name)]
-    aggs += [strict_avg(c).alias(c) for c in measures]
-    if attributes:
-        aggs.append(F.min_by(F.struct(*attributes), F.col(first_by)).alias("_first"))
-    out = df.groupBy(*keys).agg(*aggs)
-    if attributes:
-        out = out.select(
-            *keys, count_name, *measures, *[F.col("_first")[a].alias(a) for a in attributes]
-        )
-    return out
-
-
-def item_table(reviews: DataFrame) -> DataFrame:
-    """Item measures and item attributes in one pass over the reviews."""
-    return rollup(reviews, ITEM, ITEM_MEASURES, "nreviews", ITEM_ATTRIBUTES)
+    if not attributes:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), *[strict_avg(c).alias(c) for c in measures])
+    folded = df.groupBy(*keys, *attributes).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(first_by).alias("_first_by"),
+        *[F.count(c).alias(f"_c_{c}") for c in measures],
+        *[F.sum(c).alias(f"_s_{c}") for c in measures],
+    )
+    rows = F.sum("_n")
+    out = folded.groupBy(*keys).agg(
+        rows.alias(count_name),
+        *[F.when(F.sum(f"_c_{c}") == rows, F.sum(f"_s_{c}") / rows).alias(c) for c in measures],
+        F.min_by(F.struct(*attributes), F.col("_first_by")).alias("_first"),
+    )
+    return out.select(*keys, count_name, *measures, *[F.col("_first")[a].alias(a) for a in attributes])
+
+
+def item_table(reviews: DataFrame, attributes: Sequence[str] = ITEM_ATTRIBUTES) -> DataFrame:
+    """Item measures and the named item attributes in one pass over the reviews."""
+    return rollup(reviews, ITEM, ITEM_MEASURES, "nreviews", attributes)
 
 
 def keep_first(df: DataFrame, key: str, columns: Sequence[str], order_col: str) -> DataFrame:

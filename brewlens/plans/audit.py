@@ -69,7 +69,7 @@ def id_name_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_id_name_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``id_name_cardinality`` from HyperLogLog++ sketches (within 1% typically)."""
+    """As ``id_name_cardinality`` from HyperLogLog sketches (within 1% typically)."""
     return quality.cardinalities(read_reviews(spark, data_dir), CARDINALITY_COLUMNS, approx=True)
 
 

@@ -46,7 +46,7 @@ def review_count_histogram_capped(spark: SparkSession, data_dir: str, cap: int =
 
 def style_abv_histogram(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Histogram of style mean ABV, used to choose the band edges."""
-    styles = style_strength_of(items_for(spark, data_dir, work))
+    styles = style_strength_of(items_for(spark, data_dir, work, ["beer_style"]))
     return histogram_auto(styles, "abv")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from brewlens.operators.rollup import (
 from brewlens.schema import (
     HIGH_BAND_MIN,
     ITEM,
+    ITEM_ATTRIBUTES,
     ITEM_MEASURES,
     LOW_BAND_MAX,
     MIN_REVIEWS,
@@ -42,10 +45,15 @@ def shared_item_table(spark: SparkSession, data_dir: str, work: WorkArea | None
     return work.kept("items", data_dir, lambda: item_table(read_reviews(spark, data_dir)))
 
 
-def items_for(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
-    """The item table: the work area's shared copy when one is given, else computed in the plan."""
+def items_for(
+    spark: SparkSession, data_dir: str, work: WorkArea | None = None, attributes: Sequence[str] = ITEM_ATTRIBUTES
+) -> DataFrame:
+    """The item table: the work area's shared copy when one is given, else computed in the plan.
+
+    Name the ``attributes`` needed, so that the plan reads no others.
+    """
     if work is None:
-        return item_table(read_reviews(spark, data_dir))
+        return item_table(read_reviews(spark, data_dir), attributes)
     return shared_item_table(spark, data_dir, work)
 
 
@@ -114,7 +122,7 @@ def producer_order():
 
 def strongest_producers(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Producer ids ranked by the mean ABV of their items."""
-    producers = producer_abv_of(items_for(spark, data_dir, work))
+    producers = producer_abv_of(items_for(spark, data_dir, work, ["brewery_id"]))
     return with_positions(producers, producer_order(), work=work).select("position", "brewery_id", "mean_abv", "n")
 
 
@@ -159,7 +167,7 @@ def top_producer_reviews(spark: SparkSession, data_dir: str, work: WorkArea | No
     shuffle.
     """
     reviews = read_reviews(spark, data_dir)
-    top = producer_abv_of(items_for(spark, data_dir, work)).orderBy(*producer_order()).limit(1)
+    top = producer_abv_of(items_for(spark, data_dir, work, ["brewery_id"])).orderBy(*producer_order()).limit(1)
     return reviews.join(F.broadcast(top), "brewery_id", "inner").select("mean_abv", "n", *REVIEW_COLUMNS)
 
 
@@ -170,7 +178,7 @@ def style_strength_of(items: DataFrame) -> DataFrame:
 
 def style_strength(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Mean item ABV and item count per style."""
-    return style_strength_of(items_for(spark, data_dir, work))
+    return style_strength_of(items_for(spark, data_dir, work, ["beer_style"]))
 
 
 def band_of(abv: str = "abv", low_max: float = LOW_BAND_MAX, high_min: float = HIGH_BAND_MIN):
@@ -189,7 +197,7 @@ def style_bands_of(items: DataFrame) -> DataFrame:
 
 def style_abv_bands(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Each style's mean item ABV, item count and strength band."""
-    return style_bands_of(items_for(spark, data_dir, work))
+    return style_bands_of(items_for(spark, data_dir, work, ["beer_style"]))
 
 
 BANDS = ["low", "medium", "high"]
@@ -197,7 +205,7 @@ BANDS = ["low", "medium", "high"]
 
 def band_item_totals(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Items per strength band, with empty bands reported as 0."""
-    bands = style_bands_of(items_for(spark, data_dir, work))
+    bands = style_bands_of(items_for(spark, data_dir, work, ["beer_style"]))
     totals = bands.where(F.col("band").isNotNull()).groupBy("band").agg(F.sum("n").alias("items"))
     all_bands = spark.createDataFrame([(b,) for b in BANDS], "band string")
     return all_bands.join(F.broadcast(totals), "band", "left").select(
@@ -207,7 +215,7 @@ def band_item_totals(spark: SparkSession, data_dir: str, work: WorkArea | None =
 
 def review_threshold_costs(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """How many items pass the review gate, lack an ABV, or both."""
-    items = items_for(spark, data_dir, work)
+    items = items_for(spark, data_dir, work, [])
     no_abv = F.col("beer_abv").isNull()
     return items.agg(
         F.count(F.lit(1)).alias("items"),

@@ -67,12 +67,9 @@ def quarantined_reviews(spark: SparkSession, data_dir: str, work: WorkArea | Non
     return quarantined
 
 
-def dedupe_of(reviews: DataFrame, key: str = "review_id") -> DataFrame:
-    """One row per key; copies are identical, so any of them is kept."""
-    rest = [c for c in reviews.columns if c != key]
-    return reviews.groupBy(key).agg(F.any_value(F.struct(*rest)).alias("_r")).select(
-        key, *[F.col("_r")[c].alias(c) for c in rest]
-    )
+def dedupe_of(reviews: DataFrame) -> DataFrame:
+    """Each review once; repeated deliveries are equal in every column."""
+    return reviews.distinct()
 
 
 def dedupe_reviews(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Root of the shared folder that written tables go to.
 
     This is the cluster's checkpoint folder (``spark.checkpoint.dir``), which
-    every executor can reach.  When the session names none, the SQL warehouse
-    folder is used and also registered as the checkpoint folder.
+    every executor can reach.  A local session that names none uses the SQL
+    warehouse folder, which is also registered as the checkpoint folder.  On a
+    cluster that folder may lie on each machine's own disk, where written rows
+    would be lost to the others, so there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_brewlens"
         spark.sparkContext.setCheckpointDir(path + "/checkpoints")

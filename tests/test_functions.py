@@ -21,3 +21,15 @@ def test_strict_avg_is_null_with_a_missing_value(spark):
     df = spark.createDataFrame([(1, 2.0), (1, None), (2, 3.0)], "k int, x double")
     got = dict((r["k"], r["m"]) for r in df.groupBy("k").agg(strict_avg("x").alias("m")).collect())
     assert got == {1: None, 2: 3.0}
+
+
+def test_tail_probabilities_of_very_many_degrees_of_freedom():
+    """Student's t is then the normal distribution, and F on 1 degree its square."""
+    import math
+
+    from brewlens.functions.stats import f_upper_p, t_two_sided_p
+
+    for t in (0.5, 1.0, 2.0, 5.0):
+        normal = math.erfc(t / math.sqrt(2))
+        assert math.isclose(t_two_sided_p(t, 1e12), normal, rel_tol=1e-9)
+        assert math.isclose(f_upper_p(t * t, 1, 1e12), normal, rel_tol=1e-9)

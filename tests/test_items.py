@@ -57,3 +57,10 @@ def test_producer_rollup_on_hand_built_rows(spark):
     assert got[1]["review_taste"] == pytest.approx((4.5 + 3.0 + 3.0 + 5.0) / 4)
     assert got[1]["beer_abv"] is None
     assert (got[2]["nitems"], got[2]["nreviews"], got[2]["beer_abv"]) == (1, 1, 8.0)
+
+
+def test_producer_ranking_reads_no_names(spark, small):
+    from brewlens.plans.items import items_for, producer_abv_of
+
+    plan = producer_abv_of(items_for(spark, small, None, ["brewery_id"]))._jdf.queryExecution().executedPlan().toString()
+    assert "brewery_id" in plan and "brewery_name" not in plan and "beer_name" not in plan
