@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlens.session import WorkArea, work_area
-from brewlens.sources.archives import ArchiveIngest, list_members
+from brewlens.sources.archives import ArchiveIngest, column_types, csv_rows, list_members, typed_table
 from brewlens.sources.tables import read_archives
 
 
@@ -35,3 +35,18 @@ def archive_quarantine(
     ingest = ArchiveIngest(spark, root or work_area(spark, work).fresh("archive-ingest"))
     ingest.run(read_archives(spark, data_dir))
     return ingest.quarantine()
+
+
+def load_archives_inferred(
+    spark: SparkSession, data_dir: str, work: WorkArea | None = None, root: str | None = None
+) -> DataFrame:
+    """Load the CSV of every archive by its header alone, and report the columns found.
+
+    The types follow from all values.  The records are written as one table, with
+    archive_id, to ``root`` or a fresh folder of the shared area.
+    """
+    work = work_area(spark, work)
+    rows = work.materialize(csv_rows(read_archives(spark, data_dir)), "archive-records")
+    types = work.materialize(column_types(rows), "archive-columns")
+    typed_table(rows, types).write.mode("errorifexists").parquet(root or work.fresh("archive-table"))
+    return types

@@ -9,35 +9,40 @@ many times is folded before it moves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlens.plans.archives import ingest_review_archives
 from brewlens.plans.items import item_rollup_of
-from brewlens.schema import FEED_COLUMNS, RATINGS, REVIEW_COLUMNS
+from brewlens.schema import CSV_COLUMNS, FEED_COLUMNS, RATINGS, REVIEW_COLUMNS
 from brewlens.session import WorkArea, work_area
-from brewlens.sources.tables import read_feed, read_reviews
+from brewlens.sources.tables import clean_reviews, read_feed, read_reviews
 
 # Validation rules in the order they are checked: (reason, failing condition).
 REQUIRED = ["review_id", "brewery_id", "beer_beerid", "beer_style", "beer_name", *RATINGS]
 RATING_RANGE = (1.0, 5.0)
 
 
-def validation_rules() -> list[tuple[str, Column]]:
-    rules = [(f"{c} is missing", F.col(c).isNull()) for c in REQUIRED]
+def validation_rules(required: Sequence[str] = REQUIRED) -> list[tuple[str, Column]]:
+    rules = [(f"{c} is missing", F.col(c).isNull()) for c in required]
     lo, hi = RATING_RANGE
     rules += [(f"{c} outside {lo:g} to {hi:g}", (F.col(c) < lo) | (F.col(c) > hi)) for c in RATINGS]
     return rules
 
 
-def first_failed_rule() -> Column:
+def first_failed_rule(required: Sequence[str] = REQUIRED) -> Column:
     """Name of the first rule a row breaks, or null for a valid row."""
     reason: Column = F.lit(None).cast("string")
-    for name, failed in reversed(validation_rules()):
+    for name, failed in reversed(validation_rules(required)):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
     return reason
 
 
-def split_valid(reviews: DataFrame, work: WorkArea | None = None) -> tuple[DataFrame, DataFrame]:
+def split_valid(
+    reviews: DataFrame, work: WorkArea | None = None, required: Sequence[str] = REQUIRED
+) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with ``reason``) from one scan and one write.
 
     Every row is tagged with its first failed rule and written once,
@@ -45,7 +50,7 @@ def split_valid(reviews: DataFrame, work: WorkArea | None = None) -> tuple[DataF
     so each side is read by partition pruning rather than a second pass.
     """
     work = work_area(reviews.sparkSession, work)
-    tagged = reviews.select(*reviews.columns, first_failed_rule().alias("reason")).withColumn(
+    tagged = reviews.select(*reviews.columns, first_failed_rule(required).alias("reason")).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     )
     path = work.write(tagged, "validated-reviews", partition_by=["outcome"])
@@ -110,6 +115,23 @@ def merged_item_rollup(spark: SparkSession, data_dir: str, work: WorkArea | None
     return work.materialize(item_rollup_of(merge_feed_into_reviews(spark, data_dir, work)), "merged-items")
 
 
+def consolidate(current: DataFrame, archived: DataFrame, work: WorkArea | None = None) -> tuple[DataFrame, DataFrame]:
+    """(valid, quarantined) reviews of the current table and the archives together.
+
+    Archived reviews have no review_id: those equal in every CSV column are one
+    review, kept with its smallest archive_id.
+    """
+    once = clean_reviews(archived).groupBy(*CSV_COLUMNS).agg(F.min("archive_id").alias("archive_id"))
+    both = current.withColumn("archive_id", F.lit(None).cast("bigint")).unionByName(once, allowMissingColumns=True)
+    return split_valid(both.select("archive_id", *REVIEW_COLUMNS), work, [c for c in REQUIRED if c != "review_id"])
+
+
+def consolidated_reviews(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """Every valid review of the review table, the later feed and the archives, once and in its latest version."""
+    work = work_area(spark, work)
+    return consolidate(merged_reviews_of(spark, data_dir), ingest_review_archives(spark, data_dir, work), work)[0]
+
+
 # Reference SQL (DuckDB) for the upkeep jobs over the raw tables.
 
 def _clean_sql(table: str) -> str:

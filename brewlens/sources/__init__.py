@@ -1,6 +1,5 @@
-"""Readers for the review tables, the raw export archives and CSV exports."""
+"""Readers for the review tables and the raw export archives."""
 
-from brewlens.sources.csv_files import read_csv_inferred
 from brewlens.sources.tables import clean_reviews, read_archives, read_feed, read_reviews
 
-__all__ = ["clean_reviews", "read_archives", "read_csv_inferred", "read_feed", "read_reviews"]
+__all__ = ["clean_reviews", "read_archives", "read_feed", "read_reviews"]

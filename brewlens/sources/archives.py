@@ -1,12 +1,10 @@
-"""Raw export archives: list their members and ingest the review CSV inside.
+"""Raw export archives: list their members and load the review CSV inside.
 
 Each row of the archive table holds one gzip-compressed tar.  A gzip stream
 cannot be split, so one task opens one archive; the archives themselves are
-spread over tasks like any other rows.  Inside a task Python's ``tarfile``
-reads the members (the only per-row Python), and everything after that is
-Spark's own: the data member's text is written with the text writer,
-partitioned by archive, and parsed back with Spark's CSV reader, which also
-flags malformed records for the quarantine.
+spread over tasks like any other rows.  Inside a task Python reads the data
+member line by line and cuts it into records and fields; matching columns,
+checking numbers and everything after that are Spark expressions.
 
 Ingestion keeps a ledger of the archives it has finished.  An archive's rows
 become part of the table only when its ledger entry is written after them,
@@ -17,12 +15,15 @@ repeat, and a rerun skips the archives already done.
 from __future__ import annotations
 
 import io
+import re
 import tarfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,37 +38,25 @@ MEMBER_SCHEMA = T.StructType(
     ]
 )
 
-TEXT_SCHEMA = T.StructType(
-    [T.StructField("archive_id", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("value", T.StringType())]
-)
-# The data member is passed on in pieces of about this many bytes, cut at line ends.
-CHUNK_BYTES = 32 << 20
-
-# Types of the CSV fields as they are read; review_time is Unix seconds.
-CSV_FIELD_TYPES = {
-    "brewery_id": T.LongType(),
-    "brewery_name": T.StringType(),
-    "review_time": T.LongType(),
-    "review_overall": T.DoubleType(),
-    "review_aroma": T.DoubleType(),
-    "review_appearance": T.DoubleType(),
-    "review_profilename": T.StringType(),
-    "beer_style": T.StringType(),
-    "review_palate": T.DoubleType(),
-    "review_taste": T.DoubleType(),
-    "beer_name": T.StringType(),
-    "beer_abv": T.DoubleType(),
-    "beer_beerid": T.LongType(),
-}
-CORRUPT = "_raw_record"
-NULL_MARKER = "NA"
-
-# What the CSV reader returns: the fields, the raw text of a malformed
-# record, and the archive the file came from (a partition of the text).
-PARSED_SCHEMA = T.StructType(
-    [T.StructField(c, t) for c, t in CSV_FIELD_TYPES.items()]
-    + [T.StructField(CORRUPT, T.StringType()), T.StructField("archive_id", T.LongType())]
-)
+# One row per CSV record.  Position 0 is the header; ``fields`` maps the header's
+# names to the record's values and is null where their numbers differ.
+RECORD_SCHEMA = "archive_id bigint, position bigint, record string, fields map<string,string>"
+RECORD_ARROW = pa.schema([
+    ("archive_id", pa.int64()), ("position", pa.int64()), ("record", pa.string()), ("fields", pa.map_(pa.string(), pa.string())),
+])
+RECORDS_PER_BATCH = 5000
+
+# Types of the CSV fields; review_time is Unix seconds.  The others are text.
+WHOLE_COLUMNS = ["brewery_id", "review_time", "beer_beerid"]
+DECIMAL_COLUMNS = ["review_overall", "review_aroma", "review_appearance", "review_palate", "review_taste", "beer_abv"]
+NULL_TEXTS = ("", "NA")
+WHOLE = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+"'
+QUOTE_OPENS = re.compile(r'(?:^|,)[ \t]*"')
+QUOTE_CLOSES = re.compile(QUOTED_TEXT)
+FIELD = re.compile(rf'[ \t]*+(?:"({QUOTED_TEXT})[ \t]*|((?!")[^,]*))(,|\Z)')
 
 
 def _open(content: bytes) -> tarfile.TarFile:
@@ -90,143 +79,188 @@ def list_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInPandas(_member_rows, MEMBER_SCHEMA)
 
 
-def member_chunks(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[str]:
-    """The text of a member in pieces cut just before a line end (the line end itself dropped).
+def ends_in_quotes(line: str, quoted: bool) -> bool:
+    """Whether a quoted field is open at the end of ``line``, given whether one was at its start."""
+    if '"' not in line:
+        return quoted
+    at = 0
+    while True:
+        found = (QUOTE_CLOSES.match if quoted else QUOTE_OPENS.search)(line, at)
+        if not found:
+            return quoted
+        at, quoted = found.end(), not quoted
+
+
+def csv_records(lines: Iterable[str]) -> Iterator[str]:
+    """The records of a CSV text; a line end inside a quoted field does not end a record.
 
-    Joining the pieces with a line end after each gives the member back
-    (plus one line end if it did not end with one).  A cut at a line end is
-    never inside a UTF-8 character, so each piece decodes on its own.
+    A quote that is never closed makes one record of all that follows it.
     """
-    rest = b""
-    while True:
-        block = stream.read(chunk_bytes)
-        if not block:
-            break
-        rest += block
-        cut = rest.rfind(b"\n")
-        if cut < 0:
-            continue
-        yield rest[:cut].decode("utf-8", errors="replace")
-        rest = rest[cut + 1:]
-    if rest:
-        yield rest.decode("utf-8", errors="replace")
-
-
-def data_member_texts(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """(archive_id, seq, value): each archive's data member in order, in line-aligned pieces.
-
-    Every piece is its own small batch, so a task holds one piece of a
-    member at a time however large the member is.
+    held, quoted = [], False
+    for line in lines:
+        held.append(line)
+        quoted = ends_in_quotes(line, quoted)
+        if not quoted:
+            yield "".join(held).removesuffix("\n").removesuffix("\r")
+            held = []
+    if held:
+        yield "".join(held)
+
+
+def split_fields(record: str) -> list[str] | None:
+    """The fields of a record; None if there is text beside a quoted field or a quote stays open."""
+    if '"' not in record:
+        return [field.strip(" \t") for field in record.split(",")]
+    out, at, more = [], 0, ","
+    while more:
+        found = FIELD.match(record, at)
+        if not found:
+            return None
+        quoted, plain, more = found.groups()
+        out.append(plain.strip(" \t") if quoted is None else quoted[:-1].replace('""', '"'))
+        at = found.end()
+    return out
+
+
+def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for archive_id, content in zip(batch["archive_id"], batch["content"]):
+            with _open(content.as_py()) as tar:
+                for member in tar:
+                    if not member.isfile() or member.name != DATA_MEMBER:
+                        continue
+                    lines = io.TextIOWrapper(tar.extractfile(member), "utf-8-sig", errors="replace", newline="\n")
+                    records = (r for r in csv_records(lines) if r.strip(" \t"))
+                    names = None
+                    for part in batched(enumerate(records), RECORDS_PER_BATCH):
+                        rows = []
+                        for position, record in part:
+                            fields = split_fields(record)
+                            if position == 0:
+                                names = fields or []
+                                fields = [None] * len(names)
+                            matched = fields is not None and len(fields) == len(names)
+                            rows.append({
+                                "archive_id": archive_id.as_py(), "position": position, "record": record,
+                                "fields": [(n, None if f in NULL_TEXTS else f) for n, f in zip(names, fields)] if matched else None,
+                            })
+                        yield pa.RecordBatch.from_pylist(rows, RECORD_ARROW)
+
+
+def csv_rows(archives: DataFrame) -> DataFrame:
+    """Every CSV record of the archives' data members, its values under the names in the header.
+
+    Fields may be double-quoted; inside quotes, commas and line ends are data and
+    a doubled quote is one quote.  Spaces around fields are dropped, those inside
+    quotes stay.  ``NA`` and empty fields are null, quoted or not.  Of two columns
+    with the same name, the first is the one that counts.
     """
+    return archives.select("archive_id", "content").mapInArrow(_record_batches, RECORD_SCHEMA)
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
-                with _open(content) as tar:
-                    for m in tar.getmembers():
-                        if m.isfile() and m.name == DATA_MEMBER:
-                            for seq, piece in enumerate(member_chunks(tar.extractfile(m), chunk_bytes)):
-                                yield pd.DataFrame({"archive_id": [int(archive_id)], "seq": [seq], "value": [piece]})
-
-    return archives.select("archive_id", "content").mapInPandas(pieces, TEXT_SCHEMA)
 
+def whole_number(text: Column) -> Column:
+    """The text as a bigint, null if it is anything else."""
+    return F.when(text.rlike(WHOLE), text.try_cast("bigint"))
 
-def write_member_texts(texts: DataFrame, path: str) -> None:
-    """Write the pieces as text files, one folder per archive, pieces in order.
 
-    The rows are sorted by (archive_id, seq) inside each task, which also
-    satisfies the writer's own ordering by folder, so the pieces land in
-    order and the files hold the member's text.
-    """
-    texts.sortWithinPartitions("archive_id", "seq").select("archive_id", "value").write.mode(
-        "errorifexists"
-    ).partitionBy("archive_id").text(path)
+def decimal_number(text: Column) -> Column:
+    """The text as a double, null if it is anything but a decimal number."""
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
-def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parse CSV files under ``path`` (partitioned by archive_id) into typed review rows.
+def parse_reviews(rows: DataFrame) -> DataFrame:
+    """Typed reviews of CSV rows, with ``raw_record`` holding the text of malformed ones.
 
-    Quoted fields may hold commas, line breaks and doubled quotes; spaces
-    around unquoted fields are dropped, spaces inside quotes kept; ``NA``, an
-    empty field and a quoted empty string are null.  A record with the wrong
-    number of fields or an unparsable number keeps its raw text in
-    ``_raw_record`` (null for a good record).
+    A record is malformed if it has not exactly the 13 columns of the export, in
+    any order, or if a number does not parse.
     """
-    return (
-        spark.read.schema(PARSED_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
-        .option("nullValue", NULL_MARKER)
-        .option("emptyValue", NULL_MARKER)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("encoding", "UTF-8")
-        .csv(path)
+    typed, broken = [], F.col("fields").isNull() | (F.size("fields") != len(CSV_COLUMNS))
+    for name in CSV_COLUMNS:
+        text = F.col("fields")[name]
+        value = text
+        if name in WHOLE_COLUMNS:
+            value = whole_number(text)
+        elif name in DECIMAL_COLUMNS:
+            value = F.when(text == "NaN", F.lit(float("nan"))).otherwise(decimal_number(text))
+        broken = broken | ~F.map_contains_key("fields", name) | (text.isNotNull() & value.isNull())
+        typed.append((F.timestamp_seconds(value) if name == "review_time" else value).alias(name))
+    return rows.where(F.col("position") > 0).select("archive_id", *typed, F.when(broken, F.col("record")).alias("raw_record"))
+
+
+def column_types(rows: DataFrame) -> DataFrame:
+    """Per column name of the headers: the type that fits all its values, and how many are there or null."""
+    cells = rows.where(F.col("fields").isNotNull()).select("position", F.explode("fields").alias("column_name", "value"))
+    value, in_record = F.col("value"), F.col("position") > 0
+    return cells.groupBy("column_name").agg(
+        F.when(F.bool_and(F.when(value.isNotNull(), whole_number(value).isNotNull())), "bigint")
+        .when(F.bool_and(F.when(value.isNotNull(), decimal_number(value).isNotNull())), "double")
+        .otherwise("string").alias("data_type"),
+        F.count("value").alias("n_values"),
+        F.count_if(in_record & value.isNull()).alias("n_nulls"),
     )
 
 
-def typed_reviews(parsed: DataFrame) -> DataFrame:
-    """Good records in table form: archive_id first, review_time as a UTC timestamp."""
-    cols = [F.timestamp_seconds("review_time").alias("review_time") if c == "review_time" else F.col(c)
-            for c in CSV_COLUMNS]
-    return parsed.where(F.col(CORRUPT).isNull()).select("archive_id", *cols)
+def typed_table(rows: DataFrame, types: DataFrame) -> DataFrame:
+    """The well-formed records as one table with the columns and types found by ``column_types``.
 
-
-def quarantine_of(parsed: DataFrame) -> DataFrame:
-    """Malformed records: archive_id and the record's raw text."""
-    return parsed.where(F.col(CORRUPT).isNotNull()).select("archive_id", F.col(CORRUPT).alias("raw_record"))
+    Table columns ignore case, so a name already taken gets an underscore.
+    """
+    taken, columns = {"archive_id"}, []
+    for name, kind in types.select("column_name", "data_type").orderBy("column_name").collect():  # one row a column
+        alias = name or "_"
+        while alias.lower() in taken:
+            alias += "_"
+        taken.add(alias.lower())
+        columns.append(F.col("fields")[name].cast(kind).alias(alias))
+    return rows.where((F.col("position") > 0) & F.col("fields").isNotNull()).select("archive_id", *columns)
 
 
 class ArchiveIngest:
     """Ingest archives into a review table under ``root``, each archive once.
 
-    Layout: ``runs/<run>/text`` (extracted CSV, one folder per archive),
-    ``runs/<run>/parsed`` (every record parsed once, good or not) and
+    Layout: ``reviews/run=<run>`` and ``quarantine/run=<run>`` (good and malformed
+    records), ``parsed/run=<run>`` (the one parse both are taken from) and
     ``ledger/run=<run>`` (the archive ids the run finished, written last).
-    The table is what the runs named in the ledger parsed.
+    Rows count only if the ledger names their run.
     """
 
-    LEDGER_SCHEMA = T.StructType([T.StructField("archive_id", T.LongType()), T.StructField("run", T.StringType())])
+    LEDGER_SCHEMA = "archive_id bigint, run string"
+    QUARANTINE_SCHEMA = "archive_id bigint, raw_record string, run string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    def _read(self, table: str, schema: str) -> DataFrame:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
 
     def ledger(self) -> DataFrame:
-        path = f"{self.root}/ledger"
-        if not self._exists(path):
-            return self.spark.createDataFrame([], self.LEDGER_SCHEMA)
-        return self.spark.read.schema(self.LEDGER_SCHEMA).parquet(path)
-
-    def parsed(self) -> DataFrame:
-        """Every parsed record of the finished runs (the run list is a small ledger lookup)."""
-        runs = [r["run"] for r in self.ledger().select("run").distinct().collect()]
-        if not runs:
-            return self.spark.createDataFrame([], PARSED_SCHEMA)
-        return self.spark.read.parquet(*[f"{self.root}/runs/{r}/parsed" for r in runs])
+        return self._read("ledger", self.LEDGER_SCHEMA)
+
+    def _finished(self, table: str, schema: str) -> DataFrame:
+        return self._read(table, schema).join(self.ledger().select("run").distinct(), "run", "left_semi").drop("run")
 
     def reviews(self) -> DataFrame:
-        return typed_reviews(self.parsed())
+        types = dict.fromkeys(WHOLE_COLUMNS, "bigint") | dict.fromkeys(DECIMAL_COLUMNS, "double") | {"review_time": "timestamp"}
+        columns = ", ".join(f"{c} {types.get(c, 'string')}" for c in CSV_COLUMNS)
+        return self._finished("reviews", f"archive_id bigint, {columns}, run string")
 
     def quarantine(self) -> DataFrame:
-        return quarantine_of(self.parsed())
+        """Malformed records: archive_id and the record's raw text."""
+        return self._finished("quarantine", self.QUARANTINE_SCHEMA)
 
     def run(self, archives: DataFrame) -> str:
         """Ingest the archives not yet in the ledger; return the run name."""
         todo = archives.join(self.ledger().select("archive_id"), "archive_id", "left_anti")
         run = uuid.uuid4().hex[:12]
-        base = f"{self.root}/runs/{run}"
-        write_member_texts(data_member_texts(todo), f"{base}/text")
-        # parsed once and written once; reviews and quarantine are filters of it
-        read_review_csv(self.spark, f"{base}/text").write.mode("errorifexists").parquet(f"{base}/parsed")
+        parse_reviews(csv_rows(todo)).write.mode("errorifexists").parquet(f"{self.root}/parsed/run={run}")
+        parsed = self.spark.read.parquet(f"{self.root}/parsed/run={run}")
+        good = parsed.where(F.col("raw_record").isNull()).drop("raw_record")
+        good.write.mode("errorifexists").parquet(f"{self.root}/reviews/run={run}")
+        bad = parsed.where(F.col("raw_record").isNotNull()).select("archive_id", "raw_record")
+        bad.write.mode("errorifexists").parquet(f"{self.root}/quarantine/run={run}")
         todo.select("archive_id").write.mode("errorifexists").parquet(f"{self.root}/ledger/run={run}")
         return run

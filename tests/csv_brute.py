@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 
 def records(text: str):
     """Yield (fields, raw) per record; fields are (value, was_quoted)."""
@@ -65,10 +63,7 @@ def parse_reviews(text: str, types: dict[str, type], columns: list[str]):
                 if kind is int:
                     row.append(int(value))
                 elif kind is float:
-                    v = float(value)
-                    if math.isnan(v) and value.lower() != "nan":
-                        raise ValueError(value)
-                    row.append(v)
+                    row.append(float(value))
                 else:
                     row.append(value)
             except ValueError:

@@ -8,24 +8,29 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from brewlens.plans.archives import archive_quarantine, ingest_review_archives, list_archive_members
+from brewlens.plans.archives import (
+    archive_quarantine,
+    ingest_review_archives,
+    list_archive_members,
+    load_archives_inferred,
+)
 from brewlens.schema import CSV_COLUMNS, DATA_MEMBER
 from brewlens.sources.archives import (
-    CSV_FIELD_TYPES,
+    DECIMAL_COLUMNS,
+    WHOLE_COLUMNS,
     ArchiveIngest,
-    data_member_texts,
+    column_types,
+    csv_records,
+    csv_rows,
     list_members,
-    member_chunks,
-    read_review_csv,
-    write_member_texts,
+    parse_reviews as parsed_reviews,
+    split_fields,
+    typed_table,
 )
-from brewlens.sources.tables import read_archives
 from tests.csv_brute import parse_reviews
 
-TYPES = {c: (int if isinstance(t, T.LongType) else float if isinstance(t, T.DoubleType) else str)
-         for c, t in CSV_FIELD_TYPES.items()}
+TYPES = {c: int if c in WHOLE_COLUMNS else float if c in DECIMAL_COLUMNS else str for c in CSV_COLUMNS}
 HEADER = ",".join(CSV_COLUMNS)
 
 # Made-up export text for the tests: quoting, padding, null markers, a line
@@ -97,9 +102,9 @@ def test_ingest_follows_the_format_rules(spark, odd_archives):
 
 def test_rerun_adds_each_archive_once(spark, odd_archives):
     root = tempfile.mkdtemp(prefix="ingest-", dir=tempfile.gettempdir())
-    # a run that stopped after extracting but before its ledger entry leaves nothing visible
-    write_member_texts(data_member_texts(odd_archives), f"{root}/runs/stopped/text")
     ingest = ArchiveIngest(spark, root)
+    # a run that stopped after writing its reviews but before its ledger entry leaves nothing visible
+    parsed_reviews(csv_rows(odd_archives)).drop("raw_record").write.parquet(f"{root}/reviews/run=stopped")
     assert ingest.reviews().count() == 0
     ingest.run(odd_archives)
     first = ingest.reviews().count()
@@ -108,6 +113,56 @@ def test_rerun_adds_each_archive_once(spark, odd_archives):
     assert ingest.ledger().count() == 3
 
 
+def _one_archive(spark, text):
+    return spark.createDataFrame([(1, _tar({DATA_MEMBER: text}))], "archive_id long, content binary")
+
+
+def test_columns_are_found_by_name(spark):
+    # made-up exports: the same record in two column orders, and a header that lacks a column
+    values = dict(zip(CSV_COLUMNS, "1,B,1300000000,4,3.5,3,ann,Stout,2.5,2,Big,5.5,10".split(",")))
+    turned = list(reversed(CSV_COLUMNS))
+    texts = [",".join(order) + "\n" + ",".join(values[c] for c in order) + "\n" for order in (CSV_COLUMNS, turned)]
+    plain, reordered = (parsed_reviews(csv_rows(_one_archive(spark, t))).collect() for t in texts)
+    assert plain == reordered and plain[0]["review_aroma"] == 3.5 and plain[0]["raw_record"] is None
+    lacking = texts[0].replace("review_aroma", "smell")
+    assert parsed_reviews(csv_rows(_one_archive(spark, lacking))).first()["raw_record"].startswith("1,B,")
+
+
+@pytest.mark.parametrize("abv, good", [("5", True), ("+.5e1", True), ("5d", False), ("0x5", False), ("5 %", False), ("Infinity", False)])
+def test_numbers_are_strict(spark, abv, good):
+    text = f"{HEADER}\n1,B,1300000000,4,4,4,ann,Stout,4,4,Big,{abv},10\n"
+    got = parsed_reviews(csv_rows(_one_archive(spark, text))).first()
+    assert (got["raw_record"] is None) == good and (got["beer_abv"] == 5.0) == good
+
+
+def test_types_follow_from_all_values(spark):
+    # made-up columns: whole, decimal, too large for bigint, one late text value, empty, and a name in another case
+    rows = csv_rows(_one_archive(spark, 'a,b,c,d,e,A\n1,1.5,1,1,NA,x\n-2,2,99999999999999999999,2,"",y\n,3,3,"2,x",,z\nshort\n'))
+    types = column_types(rows)
+    assert sorted(tuple(r) for r in types.collect()) == [
+        ("A", "string", 3, 0), ("a", "bigint", 2, 1), ("b", "double", 3, 0), ("c", "double", 3, 0),
+        ("d", "string", 3, 0), ("e", "string", 0, 3),
+    ]
+    table = typed_table(rows, types)
+    assert table.columns == ["archive_id", "A", "a_", "b", "c", "d", "e"]
+    assert sorted(r["b"] for r in table.collect()) == [1.5, 2.0, 3.0]
+
+
+def test_columns_without_records_are_reported(spark):
+    assert [tuple(r) for r in column_types(csv_rows(_one_archive(spark, "only"))).collect()] == [("only", "string", 0, 0)]
+
+
+def test_inferred_load_of_the_archives(spark, medium):
+    root = tempfile.mkdtemp(prefix="inferred-", dir=tempfile.gettempdir()) + "/table"
+    types = {r["column_name"]: r for r in load_archives_inferred(spark, medium, root=root).collect()}
+    table = spark.read.parquet(root)
+    assert set(types) >= set(CSV_COLUMNS)
+    total = table.count()
+    assert all(r["n_values"] + r["n_nulls"] == total for r in types.values())
+    assert dict(table.dtypes) == {"archive_id": "bigint"} | {c: r["data_type"] for c, r in types.items()}
+    assert types["beer_name"]["n_values"] == table.where(F.col("beer_name").isNotNull()).count()
+
+
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_ingest_matches_plain_reader(spark, request, which):
     data_dir = request.getfixturevalue(which)
@@ -140,17 +195,10 @@ def test_quarantine_matches_plain_reader(spark):
     assert got == sorted(expected)
 
 
-@pytest.mark.parametrize("size", [1, 7, 64, 10_000])
-def test_member_pieces_rebuild_the_text(size):
-    text = ODD_CSV + "no final line end, Ünï"
-    pieces = list(member_chunks(io.BytesIO(text.encode("utf-8")), size))
-    assert "".join(p + "\n" for p in pieces) == text + "\n"
-
-
-def test_small_pieces_parse_like_one_piece(spark, odd_archives):
-    whole = tempfile.mkdtemp(prefix="pieces-", dir=tempfile.gettempdir())
-    write_member_texts(data_member_texts(odd_archives), f"{whole}/one")
-    write_member_texts(data_member_texts(odd_archives, chunk_bytes=16), f"{whole}/many")
-    one = sorted(map(str, read_review_csv(spark, f"{whole}/one").collect()))
-    many = sorted(map(str, read_review_csv(spark, f"{whole}/many").collect()))
-    assert one == many and len(one) == 7
+def test_records_and_fields():
+    text = 'a, "b ""c"", d" ,\n"x\n,""y",2\r\n"open, and\nnever closed'
+    got = list(csv_records(io.StringIO(text, newline="\n")))
+    assert got == ['a, "b ""c"", d" ,', '"x\n,""y",2', '"open, and\nnever closed']
+    assert [split_fields(r) for r in got] == [["a", 'b "c", d', ""], ['x\n,"y', "2"], None]
+    assert split_fields('5" glass, 6') == ['5" glass', "6"]
+    assert split_fields('"a" b,1') is None

@@ -1,9 +1,13 @@
 """Validation, deduplication and the feed merge against SQL and their laws."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from brewlens.plans import upkeep as U
+from brewlens.plans.archives import ingest_review_archives
+from brewlens.schema import RATINGS
 from brewlens.sources.tables import read_feed, read_reviews
 from tests.conftest import assert_matches_sql, assert_rows_equal, rows
 
@@ -56,3 +60,33 @@ def test_merge_twice_equals_merge_once(spark, odd):
     assert_rows_equal(rows(twice), rows(once))
     ids = read_reviews(spark, odd).select("review_id").union(feed.select("review_id")).distinct().count()
     assert once.count() == ids
+
+
+def test_consolidated_reviews_account_for_both_parts(spark, medium):
+    got = U.consolidated_reviews(spark, medium)
+    archived = ingest_review_archives(spark, medium).drop("archive_id").distinct()
+    ratings_fit = " AND ".join(f"{c} BETWEEN 1 AND 5" for c in RATINGS)
+    known = "brewery_id IS NOT NULL AND beer_beerid IS NOT NULL AND beer_style IS NOT NULL AND beer_name IS NOT NULL"
+    assert got.where("archive_id IS NOT NULL").count() == archived.where(f"{known} AND {ratings_fit}").count() > 0
+    current = f"WITH {U.MERGED_REVIEWS_SQL} SELECT NULL, * FROM merged WHERE {known} AND {ratings_fit}"
+    assert_matches_sql(got.where("review_id IS NOT NULL"), current, medium)
+    assert got.where(~F.expr(f"{known} AND {ratings_fit}")).count() == 0
+
+
+def test_archived_copies_are_one_review(spark):
+    # made-up reviews: one in two archives, one without an item name, and a current one with the same values
+    review = dict(brewery_id=1, brewery_name=None, review_time=datetime(2020, 1, 1), review_profilename=None, beer_style="s",
+                  beer_name="n", beer_abv=float("nan"), beer_beerid=3, **dict.fromkeys(RATINGS, 4.0))
+    types = "review_id long, archive_id long, brewery_name string, brewery_id long, review_time timestamp, beer_abv double, " \
+            "beer_beerid long, beer_name string, beer_style string, review_profilename string, " + \
+            ", ".join(f"{c} double" for c in RATINGS)
+    names = [part.split()[0] for part in types.split(", ")]
+
+    def table(*changes):
+        return spark.createDataFrame([tuple({**review, **c}.get(n) for n in names) for c in changes], types)
+
+    archived = table({"archive_id": 8}, {"archive_id": 7}, {"archive_id": 9, "beer_name": None}).drop("review_id")
+    valid, bad = U.consolidate(table({"review_id": 1, "beer_abv": None}).drop("archive_id"), archived)
+    got = sorted(((r["archive_id"], r["review_id"], r["beer_abv"]) for r in valid.collect()), key=str)
+    assert got == [(7, None, None), (None, 1, None)]
+    assert [(r["archive_id"], r["reason"]) for r in bad.collect()] == [(9, "beer_name is missing")]
