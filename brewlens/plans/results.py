@@ -136,8 +136,8 @@ def write_result_tables(
     spark: SparkSession, data_dir: str, work: WorkArea | None = None, root: str | None = None
 ) -> DataFrame:
     """Save every analysis result as its own table and list what was written."""
-    root = root or work_area(spark, work).fresh("results")
-    return write_results(spark, data_dir, ANALYSIS_RESULTS, root, PARAMETER_RESULTS)
+    work = work_area(spark, work)
+    return write_results(spark, data_dir, ANALYSIS_RESULTS, root or work.fresh("results"), PARAMETER_RESULTS, work)
 
 
 ANSWER_SCHEMA = T.StructType(
@@ -182,8 +182,9 @@ def full_analysis_run(
     Returns one row per question with its answer and the table it comes
     from; the list of every table written is kept at ``<root>/_written``.
     """
-    root = root or work_area(spark, work).fresh("analysis")
-    listing = write_results(spark, data_dir, {**AUDIT_RESULTS, **ANALYSIS_RESULTS}, root, PARAMETER_RESULTS)
+    work = work_area(spark, work)
+    root = root or work.fresh("analysis")
+    listing = write_results(spark, data_dir, {**AUDIT_RESULTS, **ANALYSIS_RESULTS}, root, PARAMETER_RESULTS, work)
     listing.write.mode("errorifexists").parquet(f"{root}/_written")
     written = {r["result"]: r["path"] for r in listing.where(F.col("parameter").isNull()).collect()}
     return spark.createDataFrame(_answers(spark, written), ANSWER_SCHEMA)

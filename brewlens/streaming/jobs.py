@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlens.session import WorkArea, work_area
-from brewlens.sources.tables import table_path
+from brewlens.sources.tables import read_reviews, table_path
 from brewlens.streaming.feed import FeedTables, clean_feed_rows, feed_schema, run_feed_stream
 
 
 def stream_feed(
     spark: SparkSession, data_dir: str, parts: tuple[str, ...], work: WorkArea | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, known: DataFrame | None = None,
 ) -> FeedTables:
-    """Stream the feed table of ``data_dir`` into new ``FeedTables`` keeping ``parts``."""
+    """Stream the feed table of ``data_dir`` into new ``FeedTables`` keeping ``parts``, starting from ``known`` reviews."""
     root = work_area(spark, work).fresh("feed-stream")
     tables = FeedTables(spark, root, parts)
+    if known is not None:
+        tables.start_from(known)
     run_feed_stream(spark, table_path(data_dir, "review_feed"), feed_schema(spark, data_dir), tables,
                     f"{root}/checkpoint", files_per_batch)
     return tables
@@ -33,7 +35,7 @@ def _clean_schema(spark: SparkSession, data_dir: str):
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Latest delivered version of every review, kept from the feed stream."""
-    return stream_feed(spark, data_dir, ("versions",), work).current_reviews(_clean_schema(spark, data_dir))
+    return stream_feed(spark, data_dir, ("reviews",), work).current_reviews(_clean_schema(spark, data_dir))
 
 
 def stream_item_rollup(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
@@ -51,6 +53,11 @@ def stream_null_counts(spark: SparkSession, data_dir: str, work: WorkArea | None
     return stream_feed(spark, data_dir, ("nulls",), work).null_counts(_clean_schema(spark, data_dir))
 
 
+def stream_feed_changes(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """Every version the feed delivered: new or a correction, and which columns it changed."""
+    return stream_feed(spark, data_dir, ("changes",), work, known=read_reviews(spark, data_dir)).changes()
+
+
 # Reference SQL (DuckDB) for the final tables after the whole feed is read.
 
 _FEED_COLS = ("review_id, ingested_at, brewery_id, brewery_name, review_time, review_overall, review_aroma, "
@@ -91,3 +98,24 @@ SELECT column_name, (SELECT count(*) FROM c) AS rows, nulls FROM (
   UNPIVOT (SELECT {', '.join(f'count(*) - count({c}) AS {c}' for c in _FEED_COLS.split(', '))} FROM c)
   ON COLUMNS(*) INTO NAME column_name VALUE nulls
 )"""
+
+
+_COMPARED = [c for c in _FEED_COLS.split(", ") if c not in ("review_id", "ingested_at")]
+
+# Without batch_id, whose numbering depends on how the feed arrives.
+STREAM_FEED_CHANGES_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT {_FEED_COLS}, 1 AS delivered FROM review_feed
+  UNION ALL BY NAME SELECT DISTINCT *, NULL::TIMESTAMP AS ingested_at, 0 AS delivered FROM beer_reviews
+),
+clean AS (SELECT * REPLACE (CASE WHEN isnan(beer_abv) THEN NULL ELSE beer_abv END AS beer_abv) FROM versions),
+lined AS (
+  SELECT *, lag(delivered) OVER w AS old, lag(ingested_at) OVER w AS old_ingested_at, lag(review_overall) OVER w AS old_overall,
+         {', '.join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END AS new_{c}" for c in _COMPARED)}
+  FROM clean WINDOW w AS (PARTITION BY review_id ORDER BY delivered, ingested_at)
+)
+SELECT review_id, ingested_at, beer_beerid, CASE WHEN old IS NULL THEN 'new' ELSE 'superseded' END AS change, old_ingested_at,
+       CASE WHEN old IS NULL THEN [] ELSE list_filter([{', '.join(f'new_{c}' for c in _COMPARED)}], lambda x: x IS NOT NULL) END
+         AS changed_columns,
+       review_overall, old_overall
+FROM lined WHERE delivered = 1"""

@@ -45,6 +45,8 @@ def test_four_aspect_model_matches_least_squares(spark, request, which):
     assert fit["n"] == n and fit["df"] == n - 5
     assert fit["r_squared"] == pytest.approx(1 - rss / tss, rel=1e-9)
     assert fit["residual_se"] == pytest.approx(math.sqrt(s2), rel=1e-9)
+    assert fit["adj_r_squared"] == pytest.approx(1 - s2 / (tss / (n - 1)), rel=1e-9)
+    assert fit["f_statistic"] == pytest.approx((tss - rss) / 4 / s2, rel=1e-7)
     q = Fa.ols_residual_quantiles(spark, data_dir).first()
     expect = np.quantile(resid, [0, 0.25, 0.5, 0.75, 1])
     assert [q["min"], q["q1"], q["median"], q["q3"], q["max"]] == pytest.approx(list(expect), abs=1e-9)
@@ -88,8 +90,14 @@ def test_single_factor_uses_each_aspects_own_rows(spark):
 def test_single_factor_table(spark, medium):
     got = {r["term"]: r for r in Fa.ols_single_factor(spark, medium).collect()}
     assert set(got) == set(ASPECTS)
-    for r in got.values():
-        assert 0 < r["r_squared"] < 1
+    x, y, _ = _numpy_fit(medium)
+    for k, aspect in enumerate(ASPECTS, 1):
+        r = got[aspect]
+        rss = float(np.polyfit(x[:, k], y, 1, full=True)[1][0])
+        tss = float(((y - y.mean()) ** 2).sum())
+        assert r["n"] == len(y) and r["r_squared"] == pytest.approx(1 - rss / tss)
+        assert r["residual_se"] == pytest.approx(math.sqrt(rss / (len(y) - 2)))
+        assert r["adj_r_squared"] == pytest.approx(1 - rss / (len(y) - 2) / (tss / (len(y) - 1)))
         assert r["p_value"] == pytest.approx(t_two_sided_p(r["t_value"], r["n"] - 2))
 
 

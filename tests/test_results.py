@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from brewlens.plans import items
+from brewlens.plans import items, recommend, styles
 from brewlens.plans.results import full_analysis_run, save_result, write_result_tables
 from tests.conftest import assert_rows_equal, rows
 
@@ -31,11 +31,18 @@ def test_save_result_keeps_nulls_and_counts(spark):
 def test_full_run_answers_four_questions(spark, small):
     answers = full_analysis_run(spark, small).collect()
     assert len(answers) == 4
-    assert all(a["answer"] and a["path"] for a in answers)
+    kept = {a["result"]: (a["answer"], spark.read.parquet(a["path"])) for a in answers}
+    producer, style = items.strongest_producers(spark, small), styles.style_ranking(spark, small)
+    for result, job, name in (("strongest_producers", producer, "brewery_id"), ("style_ranking", style, "beer_style")):
+        answer, table = kept[result]
+        assert str(job.where("position = 1").first()[name]) in answer
+        assert_rows_equal(rows(table), rows(job))
+    answer, picks = kept["recommendations"]
+    assert_rows_equal(rows(picks), rows(recommend.recommendations(spark, small)))
+    assert all(r["beer_name"] in answer for r in picks.collect())
 
 
 def test_parameter_result_has_one_folder_per_value(spark, small):
-    from brewlens.plans import styles
     from brewlens.plans.results import save_partitioned_result
 
     ell = styles.top_style_ellipses(spark, small)

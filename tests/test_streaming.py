@@ -6,11 +6,10 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from brewlens.sources.tables import table_path
+from brewlens.sources.tables import read_reviews, table_path
 from brewlens.streaming import jobs as J
-from brewlens.streaming.feed import FeedTables, clean_feed_rows, run_feed_stream
+from brewlens.streaming.feed import COMMIT_SCHEMA, FeedTables, clean_feed_rows, run_feed_stream
 from tests.conftest import assert_rows_equal, duck, rows
 
 FINAL = {
@@ -104,34 +103,69 @@ def test_redelivery_and_correction(spark):
     assert nulls["review_id"]["rows"] == 4
 
 
-def test_bucket_lookup_reads_only_the_given_buckets(spark, odd):
-    from brewlens.streaming.feed import version_bucket
-
-    source = table_path(odd, "review_feed")
-    tables = J.stream_feed(spark, odd, ("versions",))
-    schema = clean_feed_rows(spark.read.parquet(source)).schema
-    everything = tables.current_reviews(schema).withColumn("_b", version_bucket())
-    picked = [3, 17]
-    some = tables.current_reviews(schema, picked)
-    assert_rows_equal(rows(some), rows(everything.where(F.col("_b").isin(picked)).drop("_b")))
-    assert some.count() > 0
-    plan = some._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "_bucket" in plan.split("PartitionFilters")[1].split("]")[0]
+def test_current_table_has_one_row_per_review(spark, odd):
+    root = _scratch("feed-tables-")
+    tables = FeedTables(spark, root)
+    for k, piece in enumerate(_split_feed(odd, 4)):
+        pq.write_table(piece, f"{root}-{k}.parquet")
+        tables.apply_batch(spark.read.parquet(f"{root}-{k}.parquet"), k)
+        seen = spark.read.parquet(*[f"{root}-{j}.parquet" for j in range(k + 1)]).select("review_id").distinct().count()
+        folders = [f for part, f in tables.last_commit()[1].items() if part.startswith("reviews/")]
+        stored = spark.read.parquet(*folders)
+        assert stored.count() == stored.select("review_id").distinct().count() == seen
+    # rows of the two newest commits stay on disk, older ones are gone
+    assert not os.path.exists(f"{root}/data/batch=0") or not any(f.endswith(".parquet") for _, _, fs in os.walk(f"{root}/data/batch=0") for f in fs)
+
+
+def test_stop_between_data_and_commit(spark, odd, monkeypatch):
+    root = _scratch("feed-tables-")
+    feed = spark.read.parquet(table_path(odd, "review_feed"))
+    half = feed.where("review_id % 2 = 0")
+    tables = FeedTables(spark, root)
+    tables.apply_batch(half, 0)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FeedTables, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            tables.apply_batch(feed, 1)
+    assert_rows_equal(_final(spark, tables, odd, "null_counts"), [(c, half.count(), n) for c, _, n in _final(spark, tables, odd, "null_counts")])
+    restarted = FeedTables(spark, root)
+    restarted.apply_batch(feed.where("review_id % 2 = 1"), 1)
+    for name, sql in FINAL.items():
+        assert_rows_equal(_final(spark, restarted, odd, name), duck(sql, odd))
 
 
-def test_version_buckets_stay_fixed(spark):
-    # a kept versions table is looked up by these buckets, so the formula must not drift
-    from brewlens.streaming.feed import VERSION_BUCKETS, version_bucket
+@pytest.mark.parametrize("which, parts", [("medium", 1), ("odd", 1), ("odd", 3)])
+def test_changes_match_sql_however_the_feed_is_cut(spark, request, which, parts):
+    data_dir = request.getfixturevalue(which)
+    tables = FeedTables(spark, _scratch("feed-changes-"), ("changes",))
+    tables.start_from(read_reviews(spark, data_dir))
+    pieces = _split_feed(data_dir, parts)
+    for k, piece in enumerate([*pieces, pieces[0]]):  # the first piece is delivered twice
+        path = f"{tables.root}-{k}.parquet"
+        pq.write_table(piece, path)
+        tables.apply_batch(spark.read.parquet(path), k)
+    got = tables.changes().drop("batch_id")
+    assert_rows_equal([(*r[:5], str(r[5]), *r[6:]) for r in rows(got)],
+                      [(*r[:5], str(r[5]), *r[6:]) for r in duck(J.STREAM_FEED_CHANGES_SQL, data_dir)])
+
+
+def test_review_buckets_stay_fixed(spark):
+    # reviews of a kept table are looked up by these buckets, so the formula must not drift
+    from brewlens.streaming.feed import REVIEW_BUCKETS, review_bucket
 
     ids = spark.createDataFrame([(i,) for i in (0, 1, 2, 42, 123456789, -5)], "review_id long")
-    got = [tuple(r) for r in ids.select("review_id", version_bucket().alias("b")).collect()]
-    assert VERSION_BUCKETS == 16
+    got = [tuple(r) for r in ids.select("review_id", review_bucket().alias("b")).collect()]
+    assert REVIEW_BUCKETS == 16
     assert got == [(0, 12), (1, 2), (2, 13), (42, 14), (123456789, 15), (-5, 12)]
 
 
 def test_table_with_another_bucket_count_is_refused(spark, odd):
     root = _scratch("feed-tables-")
-    spark.createDataFrame([(8,)], "version_buckets int").write.parquet(f"{root}/layout")
+    spark.createDataFrame([(0, "a", 8, {})], COMMIT_SCHEMA).write.parquet(f"{root}/commits")
     feed = spark.read.parquet(table_path(odd, "review_feed"))
     with pytest.raises(ValueError, match="8 buckets"):
-        FeedTables(spark, root).apply_batch(feed, 0)
+        FeedTables(spark, root).apply_batch(feed, 1)
