@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 from brewlens.operators.distributions import grid_2d
 from brewlens.operators.ordering import exact_quantiles, quantile_columns
 from brewlens.operators.regression import OlsFit, fit_ols, fit_single_factors
-from brewlens.operators.rollup import rollup
-from brewlens.plans.items import ITEMS_SQL
-from brewlens.schema import ASPECTS, GRID_BINS, ITEM, RATINGS
+from brewlens.plans.items import ITEMS_SQL, items_for
+from brewlens.schema import ASPECTS, GRID_BINS, ITEM
 from brewlens.session import WorkArea
 from brewlens.sources.tables import read_feed, read_reviews
 
@@ -144,14 +143,16 @@ def overall_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rating_grid_2d(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
+def rating_grid_2d(
+    spark: SparkSession, data_dir: str, bins: int = GRID_BINS, work: WorkArea | None = None
+) -> DataFrame:
     """Items counted on a grid of mean overall rating against each aspect's mean.
 
     The item means are one aggregation; the four aspect views are stacked
     into one long table so that a single grid pass (with a four-row range
     table broadcast to it) serves them all.
     """
-    items = rollup(read_reviews(spark, data_dir), ITEM, RATINGS, "nreviews")
+    items = items_for(spark, data_dir, work, [])
     stacked = F.explode(
         F.array(*[F.struct(F.lit(name).alias("aspect"), F.col(col).alias("y")) for name, col in GRID_ASPECTS.items()])
     )

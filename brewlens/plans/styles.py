@@ -12,7 +12,7 @@ from brewlens.operators import distributions as D
 from brewlens.operators.ordering import top_k, with_positions
 from brewlens.operators.quality import summary
 from brewlens.operators.rollup import rollup
-from brewlens.plans.items import ITEMS_SQL
+from brewlens.plans.items import ITEMS_SQL, shared_item_table
 from brewlens.schema import (
     CHOSEN_STYLES,
     ELLIPSE_LEVEL,
@@ -75,7 +75,10 @@ def top_styles_of(reviews: DataFrame, k: int) -> DataFrame:
 
 def item_points_of(reviews: DataFrame) -> DataFrame:
     """Per item: style from its first review, x = mean aroma, y = mean appearance (strict means)."""
-    items = rollup(reviews, ITEM, ["review_aroma", "review_appearance"], "nreviews", ["beer_style"])
+    return points_of(rollup(reviews, ITEM, ["review_aroma", "review_appearance"], "nreviews", ["beer_style"]))
+
+
+def points_of(items: DataFrame) -> DataFrame:
     return items.select("beer_style", ITEM, F.col("review_aroma").alias("x"), F.col("review_appearance").alias("y"))
 
 
@@ -111,14 +114,17 @@ def top_style_ellipses(spark: SparkSession, data_dir: str, sweep: Sequence[int]
     )
 
 
-def _chosen_points(spark: SparkSession, data_dir: str, styles: Sequence[str]) -> DataFrame:
+def _chosen_points(
+    spark: SparkSession, data_dir: str, styles: Sequence[str], work: WorkArea | None = None
+) -> DataFrame:
     """Item points whose first-review style is one of ``styles``.
 
     Means use all of an item's reviews, and an item can change style on
     later reviews, so the style filter applies to the item table, not to the
-    reviews.
+    reviews.  A given work area's shared item table is used.
     """
-    return item_points_of(read_reviews(spark, data_dir)).where(F.col("beer_style").isin(list(styles)))
+    points = points_of(shared_item_table(spark, data_dir, work)) if work else item_points_of(read_reviews(spark, data_dir))
+    return points.where(F.col("beer_style").isin(list(styles)))
 
 
 def _axes(points: DataFrame) -> DataFrame:
@@ -128,10 +134,10 @@ def _axes(points: DataFrame) -> DataFrame:
 
 
 def style_marginal_histograms(
-    spark: SparkSession, data_dir: str, styles: Sequence[str] = CHOSEN_STYLES
+    spark: SparkSession, data_dir: str, styles: Sequence[str] = CHOSEN_STYLES, work: WorkArea | None = None
 ) -> DataFrame:
     """Fixed-range histograms of item mean aroma (x) and appearance (y) for chosen styles."""
-    pts = _chosen_points(spark, data_dir, styles)
+    pts = _chosen_points(spark, data_dir, styles, work)
     pts = pts.where(within(*MARGINAL_LIMITS))
     return D.fixed_histogram(_axes(pts), ["beer_style", "axis"], "value", *MARGINAL_LIMITS, MARGINAL_BINS)
 
@@ -140,7 +146,7 @@ def style_marginal_box_stats(
     spark: SparkSession, data_dir: str, styles: Sequence[str] = CHOSEN_STYLES, work: WorkArea | None = None
 ) -> DataFrame:
     """Quartiles, whiskers and outliers of item mean aroma (x) and appearance (y) for chosen styles."""
-    pts = _chosen_points(spark, data_dir, styles).where(within(*MARGINAL_LIMITS))
+    pts = _chosen_points(spark, data_dir, styles, work).where(within(*MARGINAL_LIMITS))
     box = D.box_stats(_axes(pts), ["beer_style", "axis"], "value", work=work)
     return box.select("beer_style", "axis", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
@@ -149,7 +155,7 @@ def style_segment_profile(
     spark: SparkSession, data_dir: str, styles: Sequence[str] = CHOSEN_STYLES, work: WorkArea | None = None
 ) -> DataFrame:
     """Summary of item mean aroma and appearance within chosen styles (no axis limits)."""
-    pts = _chosen_points(spark, data_dir, styles)
+    pts = _chosen_points(spark, data_dir, styles, work)
     long = pts.select("beer_style", F.col("x").alias("review_aroma"), F.col("y").alias("review_appearance")).unpivot(
         ["beer_style"], ["review_aroma", "review_appearance"], "column_name", "value"
     )

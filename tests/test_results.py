@@ -4,8 +4,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from brewlens.plans import items, recommend, styles
+from brewlens.plans import factors, items, recommend, styles
 from brewlens.plans.results import full_analysis_run, save_result, write_result_tables
+from brewlens.session import WorkArea
 from tests.conftest import assert_rows_equal, rows
 
 
@@ -55,3 +56,10 @@ def test_parameter_result_has_one_folder_per_value(spark, small):
         assert counts[k] == expected.count()
     empty_path = tempfile.mkdtemp(prefix="param-", dir=tempfile.gettempdir()) + "/empty"
     assert save_partitioned_result(ell.limit(0), empty_path, "k") == ({}, True)
+
+
+def test_jobs_share_the_item_table(spark, medium):
+    work = WorkArea(spark)
+    for job in (factors.rating_grid_2d, styles.style_marginal_histograms, styles.style_marginal_box_stats):
+        assert_rows_equal(rows(job(spark, medium, work=work)), rows(job(spark, medium)))
+    assert len(work._kept) == 1
