@@ -43,8 +43,9 @@ ANALYSIS_RESULTS: dict[str, Job] = {
 
 # Results over several values of a parameter: (parameter name, values, job of
 # the values).  The job computes all values at once and returns the parameter
-# as a column; the table is written with one folder per value.
-PARAMETER_RESULTS: dict[str, tuple[str, tuple, Callable[[SparkSession, str, tuple], DataFrame]]] = {
+# as a column, and takes the run's work area; the table is written with one
+# folder per value.
+PARAMETER_RESULTS: dict[str, tuple[str, tuple, Callable[..., DataFrame]]] = {
     "top_style_ellipses": ("k", TOP_STYLE_SWEEP, styles.top_style_ellipses),
 }
 
@@ -126,7 +127,7 @@ def write_results(
         out.append((name, None, path, rows, ok))
     for name, (param, values, job) in (parameter_jobs or {}).items():
         path = f"{root}/{name}"
-        counts, ok = save_partitioned_result(job(spark, data_dir, tuple(values)), path, param)
+        counts, ok = save_partitioned_result(job(spark, data_dir, tuple(values), work=work), path, param)
         for value in values:
             out.append((name, f"{param}={value}", f"{path}/{param}={value}", counts.get(value, 0), ok))
     return spark.createDataFrame(out, WRITTEN_SCHEMA)

@@ -102,11 +102,12 @@ def style_ellipses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ell.select("beer_style", "vertex", "n", "x", "y")
 
 
-def top_style_ellipses(spark: SparkSession, data_dir: str, sweep: Sequence[int] = TOP_STYLE_SWEEP) -> DataFrame:
+def top_style_ellipses(
+    spark: SparkSession, data_dir: str, sweep: Sequence[int] = TOP_STYLE_SWEEP, work: WorkArea | None = None
+) -> DataFrame:
     """Ellipses of the top 3, 5 and 7 styles: fitted once for the top seven, repeated per k."""
-    reviews = read_reviews(spark, data_dir)
-    top = top_styles_of(reviews, max(sweep))
-    pts = item_points_of(reviews).where(within(*ELLIPSE_LIMITS)).join(F.broadcast(top), "beer_style")
+    top = top_styles_of(read_reviews(spark, data_dir), max(sweep))
+    pts = _item_points(spark, data_dir, work).where(within(*ELLIPSE_LIMITS)).join(F.broadcast(top), "beer_style")
     ell = D.normal_ellipses(pts, ["beer_style", "position"], "x", "y", ELLIPSE_LEVEL, ELLIPSE_SEGMENTS)
     ks = F.explode(F.array(*[F.lit(int(k)) for k in sweep])).alias("k")
     return ell.select(ks, "*").where(F.col("position") <= F.col("k")).select(
@@ -114,6 +115,11 @@ def top_style_ellipses(spark: SparkSession, data_dir: str, sweep: Sequence[int]
     )
 
 
+def _item_points(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """Item points of all styles, from the shared item table of a given work area."""
+    return points_of(shared_item_table(spark, data_dir, work)) if work else item_points_of(read_reviews(spark, data_dir))
+
+
 def _chosen_points(
     spark: SparkSession, data_dir: str, styles: Sequence[str], work: WorkArea | None = None
 ) -> DataFrame:
@@ -121,10 +127,9 @@ def _chosen_points(
 
     Means use all of an item's reviews, and an item can change style on
     later reviews, so the style filter applies to the item table, not to the
-    reviews.  A given work area's shared item table is used.
+    reviews.
     """
-    points = points_of(shared_item_table(spark, data_dir, work)) if work else item_points_of(read_reviews(spark, data_dir))
-    return points.where(F.col("beer_style").isin(list(styles)))
+    return _item_points(spark, data_dir, work).where(F.col("beer_style").isin(list(styles)))
 
 
 def _axes(points: DataFrame) -> DataFrame:

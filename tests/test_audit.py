@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlens.plans import audit as A
+from brewlens.plans.items import ITEMS_SQL
 from tests.conftest import assert_matches_sql, duck, rows
 
 CASES = [
@@ -66,6 +67,9 @@ def test_approx_item_abv_summary(spark, odd):
     assert approx["missing"] == exact[6]
     assert math.isclose(approx["mean"], exact[3], rel_tol=1e-9)
     assert approx["min"] == exact[0] and approx["max"] == exact[5]
+    abvs = [round(r[0], 9) for r in duck(f"WITH {ITEMS_SQL} SELECT beer_abv FROM item_info WHERE beer_abv IS NOT NULL", odd)]
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        assert _rank_ok(abvs, round(approx[name], 9), p)
 
 
 def test_approx_style_rating_quartiles(spark, medium):

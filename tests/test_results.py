@@ -60,6 +60,7 @@ def test_parameter_result_has_one_folder_per_value(spark, small):
 
 def test_jobs_share_the_item_table(spark, medium):
     work = WorkArea(spark)
-    for job in (factors.rating_grid_2d, styles.style_marginal_histograms, styles.style_marginal_box_stats):
+    jobs = (factors.rating_grid_2d, styles.style_marginal_histograms, styles.style_marginal_box_stats, styles.top_style_ellipses)
+    for job in jobs:
         assert_rows_equal(rows(job(spark, medium, work=work)), rows(job(spark, medium)))
     assert len(work._kept) == 1
