@@ -49,6 +49,9 @@ SPACED_OUT = 3
 WORD_FEATURES = 5_000
 LEAST_DOCUMENTS = 3
 
+#: Ridge penalty of the word weights, by cross-validation on the labelled sample.
+PENALTY = 0.3
+
 #: Text whose words are held as Python strings at a time.
 BLOCK_BYTES = 4_000_000
 TRIPLE = re.compile(r"(.)\1\1")
@@ -213,7 +216,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, wo
     lists, label = rows_.column("words").to_pylist(), rows_.column("label").to_numpy()
     feature = np.array([number[w] for own in lists for w in own], np.int64)
     row = np.repeat(np.arange(len(lists)), [len(own) for own in lists]) if lists else feature
-    weights, intercept = fit_logistic(row, feature, np.ones(len(row)), label, len(names))
+    weights, intercept = fit_logistic(row, feature, np.ones(len(row)), label, len(names), PENALTY)
     return ToxicityModel(characters, dict(zip(names, weights.tolist())), intercept)
 
 
