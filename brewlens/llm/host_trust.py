@@ -8,7 +8,7 @@ personalised PageRank; a host with clearly more distrust than trust is blocked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlens.session import WorkArea, work_area
@@ -129,3 +129,8 @@ def judge_pages(
         F.col("fit.rule").alias("rule"),
         F.coalesce("fit.decision", F.when(F.col("bad"), "block"), F.lit("allow")).alias("verdict"),
     )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with its host, path, rule and verdict, from the links in the pages themselves."""
+    return judge_pages(spark.read.parquet(f"{data_dir}/pages.parquet"))

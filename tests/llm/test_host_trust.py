@@ -68,3 +68,20 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     got = {r.page_id: r.verdict for r in h.judge_pages(pages).collect()}
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
     assert h.judge_pages(pages.limit(0)).count() == 0
+
+
+def test_job_follows_only_the_links_in_pages(spark, medium, tmp_path):
+    rows = [
+        (1, "http://bad.com/de/x", ""),
+        (2, "http://near.net/a", '<a href="http://bad.com/de/x">x</a>'),
+        (3, "http://far.net/a", '<a href="http://near.net/a">x</a>'),
+        (4, "http://alone.net/a", '<a href="/own">x</a>'),
+        (5, "http://bad.com/de/y", ""),
+    ]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in h.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "block"}
+    judged = h.page_verdicts(spark, medium)
+    unlinked = judged.where("host like '%.net'")  # no rule names them, and no page of another host links to or from them
+    assert {"page_id", "url", "html"} < set(judged.columns)
+    assert [r.verdict for r in unlinked.select("verdict").distinct().collect()] == ["allow"]
