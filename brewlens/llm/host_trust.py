@@ -25,9 +25,12 @@ RULES = (
 #: Share of a score that moves along links; the rest returns to the seeds.
 DAMPING = 0.85
 
-#: Scores are final when all changes of a round sum up to less.
+#: Part of its final value that any host's score may lack at most.
 TOLERANCE = 0.01
 
+#: A host whose scores lack no more than this part of themselves is settled, even if they are equal.
+ROUNDING = 1e-9
+
 #: A host is blocked if its distrust is over this part of its trust and distrust together.
 BLOCK_ABOVE = 0.5
 
@@ -61,16 +64,28 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("to_host", F.translate("to_host", UPPER, LOWER)).where("from_host != '' and from_host != to_host")
 
 
+def is_bad(trust: Column, distrust: Column, block_above: float) -> Column:
+    return distrust > block_above * (trust + distrust)
+
+
 def host_scores(
-    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, work: WorkArea | None = None
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    block_above: float = BLOCK_ABOVE,
+    work: WorkArea | None = None,
 ) -> DataFrame:
     """(host, trust, distrust) from ``links`` (from_host, to_host) and ``seeds`` (host, allowed, blocked pages).
 
     Each kind of score starts as a share of all its seeds' pages.  In every
-    round a host passes ``damping`` of its score on, to the hosts it links to
-    (trust) or that link to it (distrust), in proportion to the links.  Link
-    counts are summed before they are shuffled, and every round is written to
-    the shared folder.
+    round a host passes ``damping`` of what the last round brought it on, to
+    the hosts it links to (trust) or that link to it (distrust), in proportion
+    to the links, and adds it to its score.  Link counts are summed before they
+    are shuffled, and every round is written to the shared folder.
+
+    The rounds go on until no new host is reached, every score lacks at most
+    ``tolerance`` of itself, and no host can cross ``block_above`` any more.
     """
     work = work_area(links.sparkSession, work)
     counted = links.groupBy("from_host", "to_host").agg(F.count("*").alias("n"))
@@ -90,18 +105,44 @@ def host_scores(
     start = work.materialize(
         counts.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("score")), "host_seeds"
     )
-    scores, change = start, tolerance + 1
-    while change > tolerance:
-        moved = arcs.join(scores, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("part") * F.col("score") * damping).alias("new"))
-        back = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("new"))
-        old = scores.select("kind", "host", F.lit(0.0).alias("new"), F.col("score").alias("old"))
-        every = moved.unionByName(back).withColumn("old", F.lit(0.0)).unionByName(old)
-        scores = work.materialize(every.groupBy("kind", "host").agg(F.sum("new").alias("score"), F.sum("old").alias("old")), "host_scores")
-        change = scores.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+    # Each host's weight is the sum of what every round brought it, divided by slow**turn.  If a round adds at most
+    # the part `growth` to any weight, later rounds bring at most slow * (1 + growth) of the one before, in units of the weights.
+    slow, turn, is_open = damping**0.5, 0, True
+    scores = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"), F.col("score").alias("step"), F.col("score").alias("weight"))
+    while is_open:
+        turn += 1
+        moved = arcs.join(scores.where("step > 0"), ["kind", "host"]).select(
+            "kind", F.col("to").alias("host"), F.lit(0.0).alias("score"), (F.col("part") * F.col("step") * damping).alias("step"), F.lit(0.0).alias("weight")
+        )
+        every = moved.unionByName(scores.withColumn("step", F.lit(0.0))).groupBy("kind", "host").agg(*(F.sum(c).alias(c) for c in ("score", "step", "weight")))
+        added = F.col("step") * slow**-turn
+        scores = work.materialize(every.select(
+            "kind", "host", (F.col("score") + F.col("step") * (1 - damping)).alias("score"), "step", (F.col("weight") + added).alias("weight"),
+            F.when(F.col("step") == 0, 0.0).when(F.col("weight") == 0, float("inf")).otherwise(F.try_divide(added, "weight")).alias("growth"),
+        ), "host_scores")
+        growth = {r["kind"]: r["growth"] for r in scores.groupBy("kind").agg(F.max("growth").alias("growth")).collect()}
+        scores = scores.drop("growth")
+        rates = {k: slow * (1 + g) for k, g in growth.items()}
+        if all(rate < 1 for rate in rates.values()):
+            missing = {k: (1 - damping) * slow**turn * growth[k] * rate / (1 - rate) for k, rate in rates.items()}
+            is_open = not open_hosts(scores, missing, tolerance, block_above).isEmpty()
     by_kind = [F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")]
     return scores.groupBy("host").agg(*by_kind)
 
 
+def open_hosts(scores: DataFrame, missing: dict[str, float], tolerance: float, block_above: float) -> DataFrame:
+    """Hosts whose scores or verdict are not final if each score may still grow by ``missing`` of its kind times its weight."""
+    sums = [
+        F.sum(F.when(F.col("kind") == k, value).otherwise(0.0)).alias(name)
+        for k in ("trust", "distrust")
+        for name, value in ((k, F.col("score")), (f"{k}_more", F.col("weight") * missing.get(k, 0.0)))
+    ]
+    trust, distrust, trust_more, distrust_more = map(F.col, ("trust", "distrust", "trust_more", "distrust_more"))
+    lacks = lambda part: (trust_more > part * trust) | (distrust_more > part * distrust)
+    can_change = is_bad(trust + trust_more, distrust, block_above) != is_bad(trust, distrust + distrust_more, block_above)
+    return scores.groupBy("host").agg(*sums).where(lacks(tolerance) | can_change & lacks(ROUNDING))
+
+
 def judge_pages(
     pages: DataFrame, links: DataFrame | None = None, rules=RULES, block_above: float = BLOCK_ABOVE, work: WorkArea | None = None
 ) -> DataFrame:
@@ -118,9 +159,9 @@ def judge_pages(
     seeds = ruled.where("fit is not null").groupBy("host").agg(
         F.count_if(F.col("fit.decision") == "allow").alias("allowed"), F.count_if(F.col("fit.decision") == "block").alias("blocked")
     )
-    scores = host_scores(links, seeds, work=work)
+    scores = host_scores(links, seeds, block_above=block_above, work=work)
     bad = work.materialize(
-        scores.where(F.col("distrust") > block_above * (F.col("trust") + F.col("distrust"))).select("host", F.lit(True).alias("bad")), "bad_hosts"
+        scores.where(is_bad(F.col("trust"), F.col("distrust"), block_above)).select("host", F.lit(True).alias("bad")), "bad_hosts"
     )
     return ruled.join(bad, "host", "left").select(
         *(F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")),

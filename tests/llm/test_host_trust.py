@@ -85,3 +85,28 @@ def test_job_follows_only_the_links_in_pages(spark, medium, tmp_path):
     unlinked = judged.where("host like '%.net'")  # no rule names them, and no page of another host links to or from them
     assert {"page_id", "url", "html"} < set(judged.columns)
     assert [r.verdict for r in unlinked.select("verdict").distinct().collect()] == ["allow"]
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = spark.createDataFrame([(0, "http://bad.com/de/x"), *((i, f"http://h{i}.net/") for i in range(1, 46))], "page_id long, url string")
+    links = [("h1.net", "bad.com"), *((f"h{i + 1}.net", f"h{i}.net") for i in range(1, 45))]
+    judged = h.judge_pages(pages, spark.createDataFrame(links, "from_host string, to_host string"))
+    assert {r.verdict for r in judged.collect()} == {"block"}
+
+
+def test_close_verdicts_are_those_of_final_scores(spark):
+    # Distrust goes round a ring of two and ends up just above the trust, which is there at once.
+    links = [("x", "bad"), ("x", "y"), ("y", "x"), *[("good", "x")] * 61, *[("good", "other")] * 39]
+    seeds = spark.createDataFrame([("good", 1, 0), ("bad", 0, 1)], "host string, allowed long, blocked long")
+    names = ["x", "y", "bad", "good", "other"]
+    counts = np.zeros((5, 5))
+    for a, b in links:
+        counts[names.index(a), names.index(b)] += 1
+    final = []
+    for matrix, seed in ((counts, 3), (counts.T, 2)):
+        step = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        final.append(np.linalg.solve(np.eye(5) - 0.85 * step.T, 0.15 * np.eye(5)[seed]))
+    for nudge in (-1e-4, 1e-4):  # the limit lies just beside the final share of x
+        limit = final[1][0] / (final[0][0] + final[1][0]) + nudge
+        got = {r.host: r for r in h.host_scores(spark.createDataFrame(links, "from_host string, to_host string"), seeds, block_above=limit).collect()}
+        assert (got["x"].distrust > limit * (got["x"].trust + got["x"].distrust)) == (nudge < 0)
