@@ -35,9 +35,12 @@ AS_LETTER, AS_OTHER = -1.0, -6.0
 #: Natural-log weight of a gap where a space or another sign stands between letters; nothing weighs 0.
 AS_GAP = -0.5
 
-#: Signs around a word that are no part of it; at its start some of them may be letters.
+#: Signs around a word that are no part of it; NO_LETTERS are those that cannot stand for a letter either.
 AROUND = ".,;:?!\"'()[]{}<>#%&*-_=/\\|~`^+…«»“”„‘’¿¡"
-BEFORE = "".join(set(AROUND) - set(READINGS))
+NO_LETTERS = "".join(set(AROUND) - set(READINGS))
+
+#: Signs that at a word's edge may be either a letter or no part of it, and those in between.
+EDGE = AROUND + "".join(sign for sign in READINGS if not sign.isalnum())
 
 #: Letter classes of the character model: 0 a gap, 1-26 a-z, 27 any other letter.
 CLASSES = 28
@@ -100,14 +103,25 @@ def restore(text: str, model: np.ndarray) -> str:
     return "".join(done) + end[1][1]
 
 
+def edge_readings(text: str) -> list[str]:
+    """``text`` without the signs around it, and with those that may be letters: all of them, or the nearest and its repeats."""
+    text = text.strip(NO_LETTERS)
+    core = text.strip(EDGE)
+    start = len(text) - len(text.lstrip(EDGE))
+    before, after = text[:start], text[start + len(core) :]
+    starts = ["", before, before[len(before.rstrip(before[-1:])) :] if before else ""]
+    ends = ["", after, after[: len(after) - len(after.lstrip(after[:1]))] if after else ""]
+    return list(dict.fromkeys(a + core + b for a in starts for b in ends))
+
+
 def plain_words(token: str, model: np.ndarray) -> list[str]:
-    """The words that a token without white space stands for."""
-    core = token.rstrip(AROUND).lstrip(BEFORE)
-    if core[-2:] == "$$":
-        core = core.rstrip("$" + AROUND)
-    if core.isalpha() and not TRIPLE.search(core):
-        return [core]
-    return restore(core, model).split() if any(map(str.isalpha, core)) else []
+    """The words that a token without white space can stand for; both count if a sign at its edge may be a letter."""
+    if not any(map(str.isalpha, token)):
+        return []
+    found: list[str] = []
+    for core in edge_readings(token):
+        found += [core] if core.isalpha() and not TRIPLE.search(core) else restore(core, model).split()
+    return found
 
 
 def restored_words(texts: list[bytes | None], model: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:

@@ -25,6 +25,16 @@ def test_disguised_words(model, disguised):
     assert toxic > 0.5 > clean
 
 
+@pytest.mark.parametrize("disguised", ["(idiot)", "idio+", "(idio+)", "(!diot)", "idio+!", "idiot$$", "|idiot|", "@idiot"])
+def test_signs_at_the_edges_of_a_word(model, disguised):
+    toxic, clean = model.score([f"what an {disguised} he is".encode(), b"what an (editor) he is!"])
+    assert toxic > 0.5 > clean
+
+
+def test_word_ending_in_signs_for_letters(model):
+    assert "boss" in t.plain_words("bo$$", model.characters) and "boss" in t.plain_words("(bo$$!)", model.characters)
+
+
 def test_odd_texts(spark, model):
     texts = [None, "", " ", "7" * 5000, "a " * 3000, "$$$ ### 12", "idiot " * 9]
     docs = spark.createDataFrame([(x, "kept") for x in texts], "text string, Toxicity string")
