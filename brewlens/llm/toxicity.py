@@ -105,9 +105,9 @@ def restore(text: str, model: np.ndarray) -> str:
 
 def edge_readings(text: str) -> list[str]:
     """``text`` without the signs around it, and with those that may be letters: all of them, or the nearest and its repeats."""
-    text = text.strip(NO_LETTERS)
-    core = text.strip(EDGE)
-    start = len(text) - len(text.lstrip(EDGE))
+    text = text.strip(NO_LETTERS + " ")
+    core = text.strip(EDGE + " ")
+    start = len(text) - len(text.lstrip(EDGE + " "))
     before, after = text[:start], text[start + len(core) :]
     starts = ["", before, before[len(before.rstrip(before[-1:])) :] if before else ""]
     ends = ["", after, after[: len(after) - len(after.lstrip(after[:1]))] if after else ""]
@@ -136,17 +136,22 @@ def restored_words(texts: list[bytes | None], model: np.ndarray) -> tuple[np.nda
     text, first, times = text, (np.cumsum(many) - many)[words.codes], many[words.codes]
     place = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
     pairs = [np.repeat(text, times) * (1 << 32) + (flat[place] if len(flat) else place)]
-    single = np.concatenate(([False], np.array([len(t) == 1 for t in tokens] or [False])[words.codes], [False]))
+    single = np.concatenate(([False], np.array([is_single(t) for t in tokens] or [False])[words.codes], [False]))
     ends = np.concatenate(([True], text[1:] != text[:-1], [True])) if len(text) else np.ones(1, bool)
     for start, stop in single_runs(single[1:-1], ends):
         spelled = " ".join(tokens[c] for c in words.codes[start:stop])
         if any(map(str.isalpha, spelled)):
-            own = [numbers.setdefault(w, len(numbers)) for w in restore(spelled, model).split()]
+            own = [numbers.setdefault(w, len(numbers)) for reading in edge_readings(spelled) for w in restore(reading, model).split()]
             pairs.append(np.array(own, np.int64) + text[start] * (1 << 32))
     every = np.unique(np.concatenate(pairs))
     return every >> 32, every & 0xFFFFFFFF, list(numbers)
 
 
+def is_single(token: str) -> bool:
+    """Whether a token is one letter or sign, alone or with punctuation around it."""
+    return len(token) == 1 or len(token.strip(NO_LETTERS)) == 1 or len(token.strip(AROUND)) == 1
+
+
 def single_runs(single: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Runs of at least SPACED_OUT one-letter words that lie within one text."""
     change = np.flatnonzero(np.diff(np.concatenate(([0], single.astype(np.int8), [0]))))

@@ -35,6 +35,11 @@ def test_word_ending_in_signs_for_letters(model):
     assert "boss" in t.plain_words("bo$$", model.characters) and "boss" in t.plain_words("(bo$$!)", model.characters)
 
 
+@pytest.mark.parametrize("end", ["i d i o t.", "i d i o t!", "i d i o t, he said", '"i d i o t"', "(i d i o t)", "i d i o t !", "i, d, i, o, t", "1 d 1 0 t?!"])
+def test_spaced_out_word_beside_punctuation(model, end):
+    assert model.score([f"what an {end}".encode()])[0] > 0.5
+
+
 def test_odd_texts(spark, model):
     texts = [None, "", " ", "7" * 5000, "a " * 3000, "$$$ ### 12", "idiot " * 9]
     docs = spark.createDataFrame([(x, "kept") for x in texts], "text string, Toxicity string")
