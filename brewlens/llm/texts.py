@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,6 +70,12 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate((np.zeros(1, values.dtype), np.cumsum(values)))[bounds])
 
 
+def lower_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to BATCH_ROWS rows."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
 def append_columns(
     rows: DataFrame,
     text_column: str,
@@ -84,9 +90,7 @@ def append_columns(
     the same name.  Lowers the session's Arrow batches to BATCH_ROWS rows, so
     that a batch of long texts fits in memory.
     """
-    settings = rows.sparkSession.conf
-    if not 0 < int(settings.get(BATCH_SETTING)) <= BATCH_ROWS:
-        settings.set(BATCH_SETTING, str(BATCH_ROWS))
+    lower_batches(rows.sparkSession)
     taken = {name.lower() for name in results.names}
     if text_column.lower() in taken:
         raise ValueError(f"a result column has the text column's name, {text_column}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from brewlens.llm.labels import SAMPLE_ROWS, fit_logistic, held_out, labelled_sample
-from brewlens.llm.texts import SPACED, Words, append_columns, blocks, text_bytes
+from brewlens.llm.texts import SPACED, Words, append_columns, blocks, lower_batches, text_bytes
 from brewlens.session import WorkArea, work_area
 
 TOXIC_FROM = 0.5
@@ -181,6 +181,7 @@ def character_model(texts: DataFrame) -> np.ndarray:
                 used = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["triple", "n"])
 
+    lower_batches(texts.sparkSession)
     table = np.full(CLASSES**3, 0.1)
     for row in texts.select("text").mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).collect():
         table[row["triple"]] += row["n"]  # 28^3 rows at most
@@ -202,14 +203,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, work: WorkArea | None = None) -> ToxicityModel:
-    """Learn from at most ``rows`` labelled documents (see ``labelled_sample``).
+    """Learn words from at most ``rows`` labelled documents (see ``labelled_sample``), and letters from all ``docs``.
 
     The words looked at are those that toxic documents hold most beyond
     their share, WORD_FEATURES at most.
     """
     work = work_area(docs.sparkSession, work)
     sample = work.materialize(labelled_sample(docs, labels, "toxic", rows), "toxicity_sample")
-    characters = character_model(sample)
+    characters = character_model(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

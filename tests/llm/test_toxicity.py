@@ -48,6 +48,13 @@ def test_odd_texts(spark, model):
     assert t.with_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_letters_are_counted_in_all_documents(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "zebra " * 50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    assert t.restore("z3br4", t.fit_toxicity(docs, labels).characters) == "zebra"
+    assert (t.fit_toxicity(docs, labels).characters == t.character_model(docs)).all()
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
