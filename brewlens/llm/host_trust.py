@@ -150,11 +150,13 @@ def judge_pages(
 
     ``links`` (from_host, to_host) default to those in the pages' html.  A
     null url or one without ``://`` has host and path ''.  Pages that no rule
-    fits and no score reaches are allowed.
+    fits and no score reaches are allowed, as are those whose host has as much
+    trust as distrust.  Repeated rows stay, and each counts as a page of its host.
     """
     work = work_area(pages.sparkSession, work)
     links = page_links(pages) if links is None else links
-    named = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    named = pages.select(F.struct(*kept).alias("page"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = named.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     seeds = ruled.where("fit is not null").groupBy("host").agg(
         F.count_if(F.col("fit.decision") == "allow").alias("allowed"), F.count_if(F.col("fit.decision") == "block").alias("blocked")
@@ -164,7 +166,7 @@ def judge_pages(
         scores.where(is_bad(F.col("trust"), F.col("distrust"), block_above)).select("host", F.lit(True).alias("bad")), "bad_hosts"
     )
     return ruled.join(bad, "host", "left").select(
-        *(F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")),
+        "page.*",
         "host",
         "path",
         F.col("fit.rule").alias("rule"),

@@ -110,3 +110,11 @@ def test_close_verdicts_are_those_of_final_scores(spark):
         limit = final[1][0] / (final[0][0] + final[1][0]) + nudge
         got = {r.host: r for r in h.host_scores(spark.createDataFrame(links, "from_host string, to_host string"), seeds, block_above=limit).collect()}
         assert (got["x"].distrust > limit * (got["x"].trust + got["x"].distrust)) == (nudge < 0)
+
+
+def test_pages_with_the_names_of_inner_columns(spark):
+    names = ["bad", "fit", "page", "trust", "allowed", "Path"]
+    pages = spark.createDataFrame([("http://a.net/x", "", *range(6))] * 2, "url string, html string, " + ", ".join(f"{n} int" for n in names))
+    got = h.judge_pages(pages)
+    assert got.columns == ["url", "html", *names[:-1], "host", "path", "rule", "verdict"]
+    assert [tuple(r) for r in got.collect()] == [("http://a.net/x", "", 0, 1, 2, 3, 4, "a.net", "/x", None, "allow")] * 2
