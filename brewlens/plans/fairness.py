@@ -69,34 +69,57 @@ def reviews_until_stable(spark: SparkSession, data_dir: str, work: WorkArea | No
     return running.where(F.col("k") < F.col("n")).groupBy("k").agg(F.count("*").alias("n_items"), F.avg(gap).alias("mean_gap"))
 
 
+def unexplained(cells: DataFrame) -> DataFrame:
+    """Per item, the sum of ``value`` less what its reviewers' own damped means explain."""
+    people = cells.where(F.col(REVIEWER).isNotNull()).groupBy(REVIEWER).agg((F.sum("value") / (F.sum("n") + PENALTY)).alias("part"))
+    left = F.col("value") - F.col("n") * F.coalesce("part", F.lit(0.0))
+    return cells.join(people, REVIEWER, "left").groupBy(ITEM).agg(F.sum(left).alias("left"))
+
+
 def effects(ratings: DataFrame, work: WorkArea) -> tuple[float, DataFrame, DataFrame]:
     """(mean, item effects, reviewer effects) that explain ``ratings`` with the least penalised square error.
 
     ``ratings`` has one row per item and reviewer with the number ``n`` and the sum
-    ``total`` of their ratings.  Items and reviewers are solved in turns, each given
-    the other.  The changes shrink by a steady factor, from which the distance to
-    the exact solution is known; the turns end when that is below EFFECT_ERROR.
+    ``total`` of their ratings.  With the reviewers' effects eliminated, the item
+    effects solve a linear system S a = g, here by conjugate gradients.  Off the
+    diagonal S has no positive entry, and its row sums are PENALTY at least.  So no
+    effect is further from the exact one than the largest residual divided by its
+    row sum; the steps end when that is below EFFECT_ERROR.
     """
     mean = ratings.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
-    rest = F.col("total") - F.col("n") * (F.lit(mean) + F.coalesce("other", F.lit(0.0)))
-    effect = F.sum(rest) / (F.sum("n") + PENALTY)
-    items = work.materialize(ratings.withColumn("other", F.lit(0.0)).groupBy(ITEM).agg(effect.alias("effect")), "item-effects")
-    before = None
-    while True:
-        given = ratings.where(F.col(REVIEWER).isNotNull()).join(items.withColumnRenamed("effect", "other"), ITEM)
-        reviewers = work.materialize(given.groupBy(REVIEWER).agg(effect.alias("effect")), "reviewer-effects")
-        given = ratings.join(reviewers.withColumnRenamed("effect", "other"), REVIEWER, "left")
-        solved = work.materialize(given.groupBy(ITEM).agg(effect.alias("effect")), "item-effects")
-        moved = solved.join(items.withColumnRenamed("effect", "old"), ITEM).agg(F.max(F.abs(F.col("effect") - F.col("old")))).first()[0] or 0.0
-        items = solved
-        shrink = moved / before if before else 1.0
-        if moved < 1e-9 or (shrink < 1 and moved * shrink / (1 - shrink) < EFFECT_ERROR):
-            return mean, items, reviewers
-        before = moved
+    off_mean = F.col("total") - F.col("n") * F.lit(mean)
+    state = work.materialize(
+        unexplained(ratings.withColumn("value", off_mean)).withColumnRenamed("left", "residual")
+        .join(unexplained(ratings.withColumn("value", F.col("n").cast("double"))), ITEM)
+        .join(ratings.groupBy(ITEM).agg((F.sum("n") + PENALTY).alias("scale")), ITEM)
+        .select(ITEM, F.lit(0.0).alias("effect"), "residual", (F.col("residual") / F.col("scale")).alias("step"),
+                "scale", (F.col("left") + PENALTY).alias("row_sum")), "item-effects",
+    )
+    weight, error = F.sum(F.col("residual") ** 2 / F.col("scale")), F.max(F.abs("residual") / F.col("row_sum"))
+    size, worst = state.agg(weight, error).first()
+    while worst and worst >= EFFECT_ERROR:
+        moved = unexplained(ratings.join(state.select(ITEM, "step"), ITEM).withColumn("value", F.col("n") * F.col("step")))
+        state = work.materialize(
+            state.join(moved, ITEM).withColumn("image", F.col("left") + PENALTY * F.col("step")).drop("left"), "item-effects"
+        )
+        length = size / state.agg(F.sum(F.col("step") * F.col("image"))).first()[0]
+        state = state.withColumns({
+            "effect": F.col("effect") + length * F.col("step"), "residual": F.col("residual") - length * F.col("image"),
+        }).drop("image")
+        before, (size, worst) = size, state.agg(weight, error).first()
+        state = state.withColumn("step", F.col("residual") / F.col("scale") + size / before * F.col("step"))
+    items = state.select(ITEM, "effect")
+    rest = F.sum(off_mean - F.col("n") * F.col("effect"))
+    given = ratings.where(F.col(REVIEWER).isNotNull()).join(items, ITEM)
+    reviewers = work.materialize(given.groupBy(REVIEWER).agg((rest / (F.sum("n") + PENALTY)).alias("effect")), "reviewer-effects")
+    return mean, items, reviewers
 
 
 def by_item_and_reviewer(reviews: DataFrame) -> DataFrame:
-    return reviews.groupBy(ITEM, REVIEWER).agg(F.count("*").alias("n"), F.sum("review_overall").alias("total"))
+    """Number and sum of the ratings of each item by each reviewer; 0 where they reviewed it without one."""
+    return reviews.groupBy(ITEM, REVIEWER).agg(
+        F.count("review_overall").alias("n"), F.coalesce(F.sum("review_overall"), F.lit(0.0)).alias("total")
+    )
 
 
 def adjusted_item_ratings(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
@@ -134,9 +157,12 @@ def best_unreviewed(ratings: DataFrame, mean: float, items: DataFrame, reviewers
 
 
 def personal_recommendations(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
-    """Three items for every reviewer that they have not reviewed and would probably rate highest."""
+    """Three items for every reviewer that they have not reviewed and would probably rate highest.
+
+    A review without an overall rating teaches nothing, but its item counts as reviewed.
+    """
     work = work_area(spark, work)
-    ratings = work.materialize(by_item_and_reviewer(rated_once(spark, data_dir)), "ratings")
+    ratings = work.materialize(by_item_and_reviewer(dedupe_of(read_reviews(spark, data_dir))), "ratings")
     return best_unreviewed(ratings, *effects(ratings, work), work)
 
 

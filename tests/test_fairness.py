@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brewlens.plans import fairness
 from brewlens.session import work_area
@@ -72,3 +73,34 @@ def test_few_free_items(spark):
 def test_effects_predict_better_than_item_means(spark, medium):
     errors = fairness.held_out_errors(fairness.rated_once(spark, medium)).first()
     assert errors["effects_error"] < errors["item_means_error"]
+
+
+def test_effects_of_groups_that_share_no_item(spark):
+    """Made-up ratings: each group rates its own items, one of them a point higher."""
+    rng = np.random.default_rng(4)
+    rows = [(i + 20 * g, f"{g}-{p}", 1, float(np.clip(round(2 * (3 + g + rng.normal())) / 2, 1, 5)))
+            for g in range(2) for p in range(400) for i in range(20) if rng.random() < 0.8]
+    ratings = spark.createDataFrame(rows, "beer_beerid long, review_profilename string, n long, total double")
+    people = {p: 40 + k for k, p in enumerate(sorted({r[1] for r in rows}))}
+    normal, right = 5 * np.eye(40 + len(people)), np.zeros(40 + len(people))
+    mean = np.mean([r[3] for r in rows])
+    for item, person, _, rating in rows:
+        at = [item, people[person]]
+        normal[np.ix_(at, at)] += 1
+        right[at] += rating - mean
+    exact = np.linalg.solve(normal, right)
+    _, items, reviewers = fairness.effects(ratings, work_area(spark))
+    assert all(abs(r.effect - exact[r.beer_beerid]) < fairness.EFFECT_ERROR for r in items.collect())
+    assert all(abs(r.effect - exact[people[r.review_profilename]]) < fairness.EFFECT_ERROR for r in reviewers.collect())
+
+
+def test_recommendations_for_reviewers_without_ratings(spark, small, tmp_path):
+    reviews = spark.read.parquet(f"{small}/beer_reviews.parquet")
+    ids = sorted(r[0] for r in reviews.select("beer_beerid").distinct().collect())
+    first = reviews.limit(1).drop("beer_beerid", "review_id")
+    rows = spark.createDataFrame([(-1 - k, i) for k, i in enumerate(ids[:-2])], "review_id long, beer_beerid long")
+    silent = first.crossJoin(rows).withColumns({"review_profilename": F.lit("made-up"), "review_overall": F.lit(float("nan"))})
+    reviews.unionByName(silent).write.parquet(f"{tmp_path}/beer_reviews.parquet")
+    got = fairness.personal_recommendations(spark, str(tmp_path))
+    assert {r.beer_beerid for r in got.where("review_profilename = 'made-up'").collect()} == set(ids[-2:])
+    assert got.groupBy("review_profilename").count().where("count < 3").count() == 1
