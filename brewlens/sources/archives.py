@@ -1,10 +1,9 @@
 """Raw export archives: list their members and load the review CSV inside.
 
-Each row of the archive table holds one gzip-compressed tar.  A gzip stream
-cannot be split, so one task opens one archive; the archives themselves are
-spread over tasks like any other rows.  Inside a task Python reads the data
-member line by line and cuts it into records and fields; matching columns,
-checking numbers and everything after that are Spark expressions.
+An archive is a gzip-compressed tar, either in a table cell or a file in a
+folder.  Its stream cannot be split, so one task unpacks one archive, a piece at
+a time, and writes the data member as a text file to the shared folder.  Spark's
+CSV reader takes it from there, whatever order an archive's header has.
 
 Ingestion keeps a ledger of the archives it has finished.  An archive's rows
 become part of the table only when its ledger entry is written after them,
@@ -14,20 +13,31 @@ repeat, and a rerun skips the archives already done.
 
 from __future__ import annotations
 
+import codecs
+import gzip
 import io
-import re
 import tarfile
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
+from string import punctuation
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brewlens.operators.ordering import with_positions
 from brewlens.schema import CSV_COLUMNS, DATA_MEMBER
+from brewlens.session import WorkArea, work_area
 
 MEMBER_SCHEMA = T.StructType(
     [
@@ -38,36 +48,79 @@ MEMBER_SCHEMA = T.StructType(
     ]
 )
 
-# One row per CSV record.  Position 0 is the header; ``fields`` maps the header's
-# names to the record's values and is null where their numbers differ.
-RECORD_SCHEMA = "archive_id bigint, position bigint, record string, fields map<string,string>"
-RECORD_ARROW = pa.schema([
-    ("archive_id", pa.int64()), ("position", pa.int64()), ("record", pa.string()), ("fields", pa.map_(pa.string(), pa.string())),
-])
-RECORDS_PER_BATCH = 5000
-
 # Types of the CSV fields; review_time is Unix seconds.  The others are text.
 WHOLE_COLUMNS = ["brewery_id", "review_time", "beer_beerid"]
 DECIMAL_COLUMNS = ["review_overall", "review_aroma", "review_appearance", "review_palate", "review_taste", "beer_abv"]
-NULL_TEXTS = ("", "NA")
 WHOLE = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+"'
-QUOTE_OPENS = re.compile(r'(?:^|,)[ \t]*"')
-QUOTE_CLOSES = re.compile(QUOTED_TEXT)
-FIELD = re.compile(rf'[ \t]*+(?:"({QUOTED_TEXT})[ \t]*|((?!")[^,]*))(,|\Z)')
-
-
-def _open(content: bytes) -> tarfile.TarFile:
-    return tarfile.open(fileobj=io.BytesIO(content), mode="r:*")
+# Spark reads decimals strictly, but takes texts such as 5d as doubles.
+READ_AS = dict.fromkeys(WHOLE_COLUMNS, "bigint") | dict.fromkeys(DECIMAL_COLUMNS, "decimal(38,18)")
+
+MALFORMED = "malformed"
+CSV_OPTIONS = {
+    "multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True,
+    "nullValue": "NA", "emptyValue": "NA", "columnNameOfCorruptRecord": MALFORMED, "columnPruning": False,
+}
+
+#: Ways in which a file shows that it is no whole gzip-compressed tar archive.
+BROKEN = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
+LINES_PER_BATCH = 5000
+
+
+@contextmanager
+def opened(content: bytes | None, uri: str | None) -> Iterator[BinaryIO]:
+    """The bytes of an archive that lies in a cell or at ``uri``, of which one piece is held at a time."""
+    if uri is None:
+        yield io.BytesIO(content or b"")
+    else:
+        system, path = fs.FileSystem.from_uri(quote(uri, safe=punctuation))
+        with system.open_input_stream(path, compression=None) as stream:
+            yield stream
+
+
+def data_lines(stream: BinaryIO) -> Iterator[str]:
+    """The lines of the first data member; reads the archive to its end and raises one of BROKEN if it is cut."""
+    with gzip.GzipFile(fileobj=stream) as plain:
+        with tarfile.open(fileobj=plain, mode="r|") as tar:
+            found = False
+            for member in tar:
+                if member.isfile() and member.name == DATA_MEMBER and not found:
+                    found = True
+                    lines = codecs.iterdecode(tar.extractfile(member), "utf-8-sig", errors="replace")
+                    yield from (line for line in lines if line)
+        while plain.read(1 << 20):
+            pass
+
+
+def _surveys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, content, uri in zip(*batch.columns):
+            with opened(content.as_py(), uri.as_py()) as stream:
+                header, complete = None, True
+                try:
+                    for line in data_lines(stream):
+                        header = header or line.strip()
+                except BROKEN:
+                    complete = False
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key.as_py()], key.type), pa.array([header], pa.string()), pa.array([complete])], ["key", "header", "complete"]
+            )
+
+
+def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content, uri in zip(*batch.columns):
+            with opened(content.as_py(), uri.as_py()) as stream:
+                for lines in batched(data_lines(stream), LINES_PER_BATCH):
+                    yield pa.RecordBatch.from_arrays([pa.array([line.removesuffix("\n") for line in lines], pa.string())], ["value"])
 
 
 def _member_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
-            with _open(content) as tar:
+            with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
                 for m in tar.getmembers():
                     if m.isfile():
                         out.append((int(archive_id), m.name, int(m.size), m.name == DATA_MEMBER))
@@ -79,83 +132,112 @@ def list_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "content").mapInPandas(_member_rows, MEMBER_SCHEMA)
 
 
-def ends_in_quotes(line: str, quoted: bool) -> bool:
-    """Whether a quoted field is open at the end of ``line``, given whether one was at its start."""
-    if '"' not in line:
-        return quoted
-    at = 0
-    while True:
-        found = (QUOTE_CLOSES.match if quoted else QUOTE_OPENS.search)(line, at)
-        if not found:
-            return quoted
-        at, quoted = found.end(), not quoted
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop path of ``location`` and the file system that holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def csv_records(lines: Iterable[str]) -> Iterator[str]:
-    """The records of a CSV text; a line end inside a quoted field does not end a record.
+def list_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, file_bytes, uri) of the files in a folder, empty ones included; their content is not read."""
+    path, system = file_system(spark, folder)
+    files = [(f.getPath().getName(), f.getLen(), f.getPath().toUri().toString()) for f in system.listStatus(path) if f.isFile()]
+    return spark.createDataFrame(files, "file_name string, file_bytes bigint, uri string")
 
-    A quote that is never closed makes one record of all that follows it.
-    """
-    held, quoted = [], False
-    for line in lines:
-        held.append(line)
-        quoted = ends_in_quotes(line, quoted)
-        if not quoted:
-            yield "".join(held).removesuffix("\n").removesuffix("\r")
-            held = []
-    if held:
-        yield "".join(held)
-
-
-def split_fields(record: str) -> list[str] | None:
-    """The fields of a record; None if there is text beside a quoted field or a quote stays open."""
-    if '"' not in record:
-        return [field.strip(" \t") for field in record.split(",")]
-    out, at, more = [], 0, ","
-    while more:
-        found = FIELD.match(record, at)
-        if not found:
-            return None
-        quoted, plain, more = found.groups()
-        out.append(plain.strip(" \t") if quoted is None else quoted[:-1].replace('""', '"'))
-        at = found.end()
-    return out
-
-
-def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            with _open(content.as_py()) as tar:
-                for member in tar:
-                    if not member.isfile() or member.name != DATA_MEMBER:
-                        continue
-                    lines = io.TextIOWrapper(tar.extractfile(member), "utf-8-sig", errors="replace", newline="\n")
-                    records = (r for r in csv_records(lines) if r.strip(" \t"))
-                    names = None
-                    for part in batched(enumerate(records), RECORDS_PER_BATCH):
-                        rows = []
-                        for position, record in part:
-                            fields = split_fields(record)
-                            if position == 0:
-                                names = fields or []
-                                fields = [None] * len(names)
-                            matched = fields is not None and len(fields) == len(names)
-                            rows.append({
-                                "archive_id": archive_id.as_py(), "position": position, "record": record,
-                                "fields": [(n, None if f in NULL_TEXTS else f) for n, f in zip(names, fields)] if matched else None,
-                            })
-                        yield pa.RecordBatch.from_pylist(rows, RECORD_ARROW)
-
-
-def csv_rows(archives: DataFrame) -> DataFrame:
-    """Every CSV record of the archives' data members, its values under the names in the header.
-
-    Fields may be double-quoted; inside quotes, commas and line ends are data and
-    a doubled quote is one quote.  Spaces around fields are dropped, those inside
-    quotes stay.  ``NA`` and empty fields are null, quoted or not.  Of two columns
-    with the same name, the first is the one that counts.
+
+@dataclass
+class Exports:
+    """Unpacked CSV files with the same header: the column names, the folder, and each archive's place in it."""
+
+    names: list[str]
+    folder: str
+    places: DataFrame
+
+
+class Unpacked:
+    """The data members of ``archives``, which have ``key`` and either content or uri.
+
+    ``complete`` tells which archives could be read to their end; only these are
+    unpacked.  Fields may be double-quoted; inside quotes, commas and line ends are
+    data and a doubled quote is one quote.  Spaces around fields are dropped, those
+    inside quotes stay.  ``NA`` and empty fields are null, quoted or not.
     """
-    return archives.select("archive_id", "content").mapInArrow(_record_batches, RECORD_SCHEMA)
+
+    def __init__(self, archives: DataFrame, key: str = "archive_id", work: WorkArea | None = None):
+        self.spark, self.key = archives.sparkSession, key
+        work = work_area(self.spark, work)
+        given = {c: F.col(c) if c in archives.columns else F.lit(None).cast(t).alias(c) for c, t in (("content", "binary"), ("uri", "string"))}
+        sources = archives.select(F.col(key).alias("key"), *given.values())
+        kind = sources.schema["key"].dataType.simpleString()
+        # Many archives may lie in one file of the table; spread out, they are not read one after another.
+        spread = sources.repartition(max(1, archives.count()), "key")
+        surveyed = work.materialize(spread.mapInArrow(_surveys, f"key {kind}, header string, complete boolean"), "archive-survey")
+        self.complete = surveyed.select(F.col("key").alias(key), "complete")
+        placed = with_positions(surveyed.where("header is not null and complete"), [F.col("key")], "place", ["header"], work)
+        placed = work.materialize(placed.select("key", "header", (F.col("place") - 1).cast("int").alias("place")), "archive-places")
+        self.exports = []
+        for header, n in placed.groupBy("header").agg(F.max("place") + 1).collect():  # few: one row a column order
+            folder, places = work.fresh("archive-texts"), placed.where(F.col("header") == header).drop("header")
+            texts = sources.join(places, "key").repartitionById(n, "place").select("content", "uri")
+            texts.mapInArrow(_line_batches, "value string").write.text(folder)
+            names = list(self.spark.read.options(**CSV_OPTIONS | {"nullValue": "", "emptyValue": ""}).csv(folder).first() or [])
+            self.exports.append(Exports([name or "" for name in names], folder, places))
+
+    def records(self, export: Exports, kinds: list[str]) -> DataFrame:
+        """The records as columns c0, c1, ... of ``kinds``; ``malformed`` has the text of those that do not fit."""
+        schema = ", ".join([*(f"c{i} {kind}" for i, kind in enumerate(kinds)), f"{MALFORMED} string"])
+        rows = self.spark.read.schema(schema).options(**CSV_OPTIONS, header=True).csv(export.folder)
+        place = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+        placed = rows.select("*", place.alias("place")).join(export.places, "place")
+        return placed.drop("place").withColumnRenamed("key", self.key)
+
+    def reviews(self) -> DataFrame:
+        """Typed reviews, with ``raw_record`` holding the text of malformed records.
+
+        A record is malformed if it has not exactly the 13 columns of the export, in
+        any order, or if a number does not parse.
+        """
+        parts = []
+        for export in self.exports:
+            if sorted(export.names) == sorted(CSV_COLUMNS):
+                rows = self.records(export, [READ_AS.get(name, "string") for name in export.names])
+                values = {name: F.col(f"c{i}") for i, name in enumerate(export.names)}
+                raw = F.col(MALFORMED)
+            else:
+                rows, values = self.records(export, ["string"]), dict.fromkeys(CSV_COLUMNS, F.lit(None))
+                raw = F.coalesce(MALFORMED, "c0", F.lit(""))
+            typed = [typed_value(values[name], name).alias(name) for name in CSV_COLUMNS]
+            parts.append(rows.select(self.key, *typed, raw.alias("raw_record")))
+        kind = self.complete.schema[self.key].dataType.simpleString()
+        none = self.spark.createDataFrame([], f"{self.key} {kind}, {REVIEW_FIELDS}, raw_record string")
+        return reduce(DataFrame.unionByName, parts, none)
+
+    def fields(self) -> DataFrame:
+        """(key, position, fields): the well-formed records as maps from column name to text.
+
+        Position 0 is a header, whose values are null.  Of two columns with the same
+        name, the first is the one that counts.
+        """
+        kind = self.complete.schema[self.key].dataType.simpleString()
+        rows = [self.spark.createDataFrame([], f"{self.key} {kind}, position int, fields map<string,string>")]
+        for export in self.exports:
+            first = {name: i for i, name in reversed(list(enumerate(export.names)))}
+            found = self.records(export, ["string"] * len(export.names)).where(F.col(MALFORMED).isNull())
+            pairs = F.map_from_arrays(F.array(*map(F.lit, first)), F.array(*(F.col(f"c{i}") for i in first.values())))
+            rows.append(found.select(self.key, F.lit(1).alias("position"), pairs.alias("fields")))
+            header = self.spark.createDataFrame([(None, 0, dict.fromkeys(first))], rows[0].schema)
+            rows.append(header)
+        return reduce(DataFrame.unionByName, rows)
+
+
+def typed_value(value: Column, name: str) -> Column:
+    if name == "review_time":
+        return F.timestamp_seconds(value.cast("bigint"))
+    return value.cast("bigint" if name in WHOLE_COLUMNS else "double" if name in DECIMAL_COLUMNS else "string")
+
+
+REVIEW_TYPES = dict.fromkeys(WHOLE_COLUMNS, "bigint") | dict.fromkeys(DECIMAL_COLUMNS, "double") | {"review_time": "timestamp"}
+REVIEW_FIELDS = ", ".join(f"{c} {REVIEW_TYPES.get(c, 'string')}" for c in CSV_COLUMNS)
 
 
 def whole_number(text: Column) -> Column:
@@ -168,25 +250,6 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
-def parse_reviews(rows: DataFrame) -> DataFrame:
-    """Typed reviews of CSV rows, with ``raw_record`` holding the text of malformed ones.
-
-    A record is malformed if it has not exactly the 13 columns of the export, in
-    any order, or if a number does not parse.
-    """
-    typed, broken = [], F.col("fields").isNull() | (F.size("fields") != len(CSV_COLUMNS))
-    for name in CSV_COLUMNS:
-        text = F.col("fields")[name]
-        value = text
-        if name in WHOLE_COLUMNS:
-            value = whole_number(text)
-        elif name in DECIMAL_COLUMNS:
-            value = F.when(text == "NaN", F.lit(float("nan"))).otherwise(decimal_number(text))
-        broken = broken | ~F.map_contains_key("fields", name) | (text.isNotNull() & value.isNull())
-        typed.append((F.timestamp_seconds(value) if name == "review_time" else value).alias(name))
-    return rows.where(F.col("position") > 0).select("archive_id", *typed, F.when(broken, F.col("record")).alias("raw_record"))
-
-
 def column_types(rows: DataFrame) -> DataFrame:
     """Per column name of the headers: the type that fits all its values, and how many are there or null."""
     cells = rows.where(F.col("fields").isNotNull()).select("position", F.explode("fields").alias("column_name", "value"))
@@ -224,43 +287,45 @@ class ArchiveIngest:
     Rows count only if the ledger names their run.
     """
 
-    LEDGER_SCHEMA = "archive_id bigint, run string"
-    QUARANTINE_SCHEMA = "archive_id bigint, raw_record string, run string"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, key: str = "archive_id", key_type: str = "bigint"):
+        self.spark, self.key = spark, key
         self.root = root.rstrip("/")
+        self.key_field = f"{key} {key_type}"
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
-        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    def _read(self, table: str, fields: str) -> DataFrame:
+        path, system = file_system(self.spark, f"{self.root}/{table}")
+        schema = f"{self.key_field}, {fields}run string"
+        if not system.exists(path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
 
     def ledger(self) -> DataFrame:
-        return self._read("ledger", self.LEDGER_SCHEMA)
+        return self._read("ledger", "")
 
-    def _finished(self, table: str, schema: str) -> DataFrame:
-        return self._read(table, schema).join(self.ledger().select("run").distinct(), "run", "left_semi").drop("run")
+    def _finished(self, table: str, fields: str) -> DataFrame:
+        return self._read(table, fields).join(self.ledger().select("run").distinct(), "run", "left_semi").drop("run")
 
     def reviews(self) -> DataFrame:
-        types = dict.fromkeys(WHOLE_COLUMNS, "bigint") | dict.fromkeys(DECIMAL_COLUMNS, "double") | {"review_time": "timestamp"}
-        columns = ", ".join(f"{c} {types.get(c, 'string')}" for c in CSV_COLUMNS)
-        return self._finished("reviews", f"archive_id bigint, {columns}, run string")
+        return self._finished("reviews", f"{REVIEW_FIELDS}, ")
 
     def quarantine(self) -> DataFrame:
-        """Malformed records: archive_id and the record's raw text."""
-        return self._finished("quarantine", self.QUARANTINE_SCHEMA)
+        """Malformed records: the archive and the record's raw text."""
+        return self._finished("quarantine", "raw_record string, ")
+
+    def run(self, archives: DataFrame, work: WorkArea | None = None) -> str:
+        """Ingest the archives not yet in the ledger; return the run name.
 
-    def run(self, archives: DataFrame) -> str:
-        """Ingest the archives not yet in the ledger; return the run name."""
-        todo = archives.join(self.ledger().select("archive_id"), "archive_id", "left_anti")
+        Archives that cannot be read to their end are left out and stay out of the ledger.
+        """
+        todo = archives.join(self.ledger().select(self.key), self.key, "left_anti")
         run = uuid.uuid4().hex[:12]
-        parse_reviews(csv_rows(todo)).write.mode("errorifexists").parquet(f"{self.root}/parsed/run={run}")
+        unpacked = Unpacked(todo, self.key, work)
+        unpacked.reviews().write.mode("errorifexists").parquet(f"{self.root}/parsed/run={run}")
         parsed = self.spark.read.parquet(f"{self.root}/parsed/run={run}")
         good = parsed.where(F.col("raw_record").isNull()).drop("raw_record")
         good.write.mode("errorifexists").parquet(f"{self.root}/reviews/run={run}")
-        bad = parsed.where(F.col("raw_record").isNotNull()).select("archive_id", "raw_record")
+        bad = parsed.where(F.col("raw_record").isNotNull()).select(self.key, "raw_record")
         bad.write.mode("errorifexists").parquet(f"{self.root}/quarantine/run={run}")
-        todo.select("archive_id").write.mode("errorifexists").parquet(f"{self.root}/ledger/run={run}")
+        done = unpacked.complete.where("complete").select(self.key)
+        done.write.mode("errorifexists").parquet(f"{self.root}/ledger/run={run}")
         return run

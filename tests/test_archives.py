@@ -13,6 +13,7 @@ from brewlens.plans.archives import (
     archive_quarantine,
     ingest_review_archives,
     list_archive_members,
+    load_archive_folder,
     load_archives_inferred,
 )
 from brewlens.schema import CSV_COLUMNS, DATA_MEMBER
@@ -20,12 +21,9 @@ from brewlens.sources.archives import (
     DECIMAL_COLUMNS,
     WHOLE_COLUMNS,
     ArchiveIngest,
+    Unpacked,
     column_types,
-    csv_records,
-    csv_rows,
     list_members,
-    parse_reviews as parsed_reviews,
-    split_fields,
     typed_table,
 )
 from tests.csv_brute import parse_reviews
@@ -104,7 +102,7 @@ def test_rerun_adds_each_archive_once(spark, odd_archives):
     root = tempfile.mkdtemp(prefix="ingest-", dir=tempfile.gettempdir())
     ingest = ArchiveIngest(spark, root)
     # a run that stopped after writing its reviews but before its ledger entry leaves nothing visible
-    parsed_reviews(csv_rows(odd_archives)).drop("raw_record").write.parquet(f"{root}/reviews/run=stopped")
+    Unpacked(odd_archives).reviews().drop("raw_record").write.parquet(f"{root}/reviews/run=stopped")
     assert ingest.reviews().count() == 0
     ingest.run(odd_archives)
     first = ingest.reviews().count()
@@ -122,22 +120,22 @@ def test_columns_are_found_by_name(spark):
     values = dict(zip(CSV_COLUMNS, "1,B,1300000000,4,3.5,3,ann,Stout,2.5,2,Big,5.5,10".split(",")))
     turned = list(reversed(CSV_COLUMNS))
     texts = [",".join(order) + "\n" + ",".join(values[c] for c in order) + "\n" for order in (CSV_COLUMNS, turned)]
-    plain, reordered = (parsed_reviews(csv_rows(_one_archive(spark, t))).collect() for t in texts)
+    plain, reordered = (Unpacked(_one_archive(spark, t)).reviews().collect() for t in texts)
     assert plain == reordered and plain[0]["review_aroma"] == 3.5 and plain[0]["raw_record"] is None
     lacking = texts[0].replace("review_aroma", "smell")
-    assert parsed_reviews(csv_rows(_one_archive(spark, lacking))).first()["raw_record"].startswith("1,B,")
+    assert Unpacked(_one_archive(spark, lacking)).reviews().first()["raw_record"].startswith("1,B,")
 
 
 @pytest.mark.parametrize("abv, good", [("5", True), ("+.5e1", True), ("5d", False), ("0x5", False), ("5 %", False), ("Infinity", False)])
 def test_numbers_are_strict(spark, abv, good):
     text = f"{HEADER}\n1,B,1300000000,4,4,4,ann,Stout,4,4,Big,{abv},10\n"
-    got = parsed_reviews(csv_rows(_one_archive(spark, text))).first()
+    got = Unpacked(_one_archive(spark, text)).reviews().first()
     assert (got["raw_record"] is None) == good and (got["beer_abv"] == 5.0) == good
 
 
 def test_types_follow_from_all_values(spark):
     # made-up columns: whole, decimal, too large for bigint, one late text value, empty, and a name in another case
-    rows = csv_rows(_one_archive(spark, 'a,b,c,d,e,A\n1,1.5,1,1,NA,x\n-2,2,99999999999999999999,2,"",y\n,3,3,"2,x",,z\nshort\n'))
+    rows = Unpacked(_one_archive(spark, 'a,b,c,d,e,A\n1,1.5,1,1,NA,x\n-2,2,99999999999999999999,2,"",y\n,3,3,"2,x",,z\nshort\n')).fields()
     types = column_types(rows)
     assert sorted(tuple(r) for r in types.collect()) == [
         ("A", "string", 3, 0), ("a", "bigint", 2, 1), ("b", "double", 3, 0), ("c", "double", 3, 0),
@@ -149,7 +147,7 @@ def test_types_follow_from_all_values(spark):
 
 
 def test_columns_without_records_are_reported(spark):
-    assert [tuple(r) for r in column_types(csv_rows(_one_archive(spark, "only"))).collect()] == [("only", "string", 0, 0)]
+    assert [tuple(r) for r in column_types(Unpacked(_one_archive(spark, "only")).fields()).collect()] == [("only", "string", 0, 0)]
 
 
 def test_inferred_load_of_the_archives(spark, medium):
@@ -195,10 +193,20 @@ def test_quarantine_matches_plain_reader(spark):
     assert got == sorted(expected)
 
 
-def test_records_and_fields():
-    text = 'a, "b ""c"", d" ,\n"x\n,""y",2\r\n"open, and\nnever closed'
-    got = list(csv_records(io.StringIO(text, newline="\n")))
-    assert got == ['a, "b ""c"", d" ,', '"x\n,""y",2', '"open, and\nnever closed']
-    assert [split_fields(r) for r in got] == [["a", 'b "c", d', ""], ['x\n,"y', "2"], None]
-    assert split_fields('5" glass, 6') == ['5" glass', "6"]
-    assert split_fields('"a" b,1') is None
+def test_folder_of_files(spark, tmp_path):
+    """Made-up files: whole, without data, cut short, and no archive at all."""
+    folder, root = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    whole = _tar({DATA_MEMBER: ODD_CSV})
+    files = {"1.tar.gz": whole, "a b+ü%20.tar.gz": whole, "2.tar.gz": _tar({"README.txt": "x"}), "cut.tar.gz": whole[:-9], "note.txt": b"hello", "empty": b""}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    counts = {"1.tar.gz": (4, 3, True), "a b+ü%20.tar.gz": (4, 3, True), "2.tar.gz": (0, 0, True)}
+    expected = {(n, len(c), *counts.get(n, (None, None, False))) for n, c in files.items()}
+    for _ in range(2):
+        assert {tuple(r) for r in load_archive_folder(spark, str(folder), root=root).collect()} == expected
+    ingest = ArchiveIngest(spark, root, "file_name", "string")
+    assert ingest.reviews().count() == 8 and {r[0] for r in ingest.quarantine().collect()} == {"1.tar.gz", "a b+ü%20.tar.gz"}
+    (folder / "cut.tar.gz").write_bytes(whole)  # delivered anew, now whole
+    assert load_archive_folder(spark, str(folder), root=root).where("complete").count() == 4
+    assert ingest.reviews().count() == 12
