@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from brewlens.operators import quality
 from brewlens.operators.ordering import top_k
 from brewlens.operators.rollup import rollup
+from brewlens.operators.spelling import close_names
 from brewlens.plans.items import CLEAN_REVIEWS_SQL, ITEMS_SQL
 from brewlens.schema import ITEM, ITEM_MEASURES, REVIEW_COLUMNS
-from brewlens.session import WorkArea
+from brewlens.session import WorkArea, work_area
 from brewlens.sources.tables import read_reviews
 
 
@@ -170,6 +171,17 @@ def approx_style_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def producer_name_matches(spark: SparkSession, data_dir: str, max_distance: int = 1, work: WorkArea | None = None) -> DataFrame:
+    """Pairs of producer names that differ only in spelling, with the ids that use each."""
+    reviews = read_reviews(spark, data_dir).where(F.col("brewery_name").isNotNull())
+    ids = reviews.groupBy(F.col("brewery_name").alias("name")).agg(F.sort_array(F.collect_set("brewery_id")).alias("ids"))
+    names = work_area(spark, work).materialize(ids, "producer-names")
+    pairs = close_names(names, max_distance)
+    for side in "ab":
+        pairs = pairs.join(names.select(F.col("name").alias(f"name_{side}"), F.col("ids").alias(f"ids_{side}")), f"name_{side}")
+    return pairs.select("name_a", "name_b", "distance", "ids_a", "ids_b")
+
+
 # Reference SQL (DuckDB) for the audit results.
 
 _SELECT_REVIEW_COLUMNS = ", ".join(REVIEW_COLUMNS)

@@ -13,10 +13,11 @@ from pyspark.sql import types as T
 
 from brewlens.operators.distributions import grid_2d
 from brewlens.operators.ordering import exact_quantiles, quantile_columns
+from brewlens.operators.ordinal import fit_ordinal
 from brewlens.operators.regression import OlsFit, fit_ols, fit_single_factors
 from brewlens.plans.items import ITEMS_SQL, items_for
 from brewlens.schema import ASPECTS, GRID_BINS, ITEM
-from brewlens.session import WorkArea
+from brewlens.session import WorkArea, work_area
 from brewlens.sources.tables import read_feed, read_reviews
 
 RESPONSE = "review_overall"
@@ -84,6 +85,24 @@ def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([fit.fit_summary()], FIT_SCHEMA)
 
 
+def ordinal_factors(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """Slope of each aspect, and thresholds, with overall ratings as ordered classes instead of numbers.
+
+    Equal rows are folded first, so each pass of the fit reads only the different
+    combinations of ratings.
+    """
+    reviews = read_reviews(spark, data_dir)
+    complete = reviews.select(RESPONSE, *ASPECTS).dropna(how="any").groupBy(RESPONSE, *ASPECTS).agg(F.count("*").alias("n"))
+    rows = work_area(spark, work).materialize(complete, "rating-combinations")
+    used = [a for a, slope in zip(ASPECTS, overall_model(reviews).slopes) if slope is not None]
+    levels, estimates, errors = fit_ordinal(rows, RESPONSE, used, "n")
+    terms = [*used, *levels[:-1]]
+    found = {} if estimates is None else {t: (float(e), float(s)) for t, e, s in zip(terms, estimates, errors)}
+    out = [(i, a, None, *found.get(a, (None, None))) for i, a in enumerate(ASPECTS, 1)]
+    out += [(i, "threshold", c, *found.get(c, (None, None))) for i, c in enumerate(levels[:-1], len(ASPECTS) + 1)]
+    return spark.createDataFrame(out, "position bigint, term string, level double, estimate double, std_error double")
+
+
 def residuals_of(reviews: DataFrame, fit: OlsFit) -> DataFrame:
     """One residual per complete row: review_overall minus the fitted value."""
     complete = reviews.select(RESPONSE, *ASPECTS).dropna(how="any")

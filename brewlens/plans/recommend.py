@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewlens.operators.ordering import top_k, with_positions
+from brewlens.operators.rollup import null_safe_join
 from brewlens.plans.items import (
     CATALOG_SQL,
     ITEMS_SQL,
@@ -19,6 +20,7 @@ from brewlens.plans.items import (
 )
 from brewlens.schema import ASPECTS, ITEM, MIN_ASPECT, MIN_REVIEWS, RARITY_CUTOFF, SCORE_WEIGHTS
 from brewlens.session import WorkArea
+from brewlens.sources.tables import read_reviews
 
 
 def score(weights=SCORE_WEIGHTS) -> Column:
@@ -105,6 +107,24 @@ def recommendations(spark: SparkSession, data_dir: str, work: WorkArea | None =
     )
 
 
+def style_picks(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """The best candidate of every style; styles without candidates, or even items, stay with nulls.
+
+    Scores that differ by rounding alone are ties, which the smaller item id wins.
+    """
+    item = F.struct(ITEM, "beer_name", "nreviews", score().alias("tot"))
+    order = F.struct(F.round(score(), 9), -F.col(ITEM))  # a null score comes last
+    items = shared_item_table(spark, data_dir, work).groupBy("beer_style").agg(
+        F.count("*").alias("n_items"),
+        F.count_if(passes_gate()).alias("n_candidates"),
+        F.max_by(F.when(passes_gate(), item), F.when(passes_gate(), order)).alias("best"),
+    )
+    styles = read_reviews(spark, data_dir).select("beer_style").distinct()
+    return null_safe_join(items, styles, ["beer_style"], "right").select(
+        "beer_style", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_items", "n_candidates")), "best.*"
+    )
+
+
 # Reference SQL (DuckDB).
 
 SCORE_SQL = ("review_overall + 0.5 * review_aroma + review_taste + 0.5 * review_appearance"
@@ -147,3 +167,14 @@ RECOMMENDATIONS_SQL = "WITH " + BANDED_SQL + """
 SELECT band, beer_beerid, beer_name, brewery_id, brewery_name, beer_style, style_abv, tot, nreviews,
        style_p, brewery_p
 FROM ranked WHERE rank_in_band = 1"""
+
+STYLE_PICKS_SQL = "WITH " + CATALOG_SQL + f""",
+scored AS (SELECT *, {SCORE_SQL} AS tot, coalesce({GATE_SQL}, false) AS candidate FROM catalog),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY beer_style ORDER BY round(tot, 9) DESC NULLS LAST, beer_beerid) AS place
+  FROM scored WHERE candidate),
+sizes AS (SELECT beer_style, count(*) AS n_items, count(*) FILTER (candidate) AS n_candidates FROM scored GROUP BY beer_style)
+SELECT s.beer_style, coalesce(n_items, 0) AS n_items, coalesce(n_candidates, 0) AS n_candidates, beer_beerid, beer_name, nreviews, tot
+FROM (SELECT DISTINCT beer_style FROM clean) s
+LEFT JOIN sizes z ON s.beer_style IS NOT DISTINCT FROM z.beer_style
+LEFT JOIN ranked r ON s.beer_style IS NOT DISTINCT FROM r.beer_style AND place = 1"""

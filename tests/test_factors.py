@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from brewlens.functions.stats import t_two_sided_p
+from brewlens.operators.ordinal import fit_ordinal
 from brewlens.operators.regression import fit_ols, fit_single_factors
 from brewlens.plans import factors as Fa
 from brewlens.sources.tables import read_reviews
@@ -131,3 +132,50 @@ def test_predictions_score_latest_delivery(spark, medium):
         pred = fit.intercept + sum(b * v for b, v in zip(fit.slopes, x))
         assert got[rid]["predicted"] == pytest.approx(pred, rel=1e-12)
         assert got[rid]["residual"] == pytest.approx(r["o"] - pred, abs=1e-9)
+
+
+def _ordinal_fit(x, level):
+    """Slopes, thresholds and standard errors by plain ascent with numeric derivatives."""
+    k, m = x.shape[1], int(level.max())
+
+    def gain(params):
+        cuts = np.concatenate(([-np.inf], params[k:], [np.inf]))
+        below = 1 / (1 + np.exp(np.clip(x @ params[:k] - cuts[:, None], -500, 500)))
+        return np.log(np.maximum(below[level + 1, np.arange(len(x))] - below[level, np.arange(len(x))], 1e-300)).sum()
+
+    def numeric(params, h=1e-3):
+        eye = np.eye(k + m) * h
+        slope = np.array([(gain(params + e) - gain(params - e)) / (2 * h) for e in eye])
+        bend = np.array([[(gain(params + a + b) - gain(params + a - b) - gain(params - a + b) + gain(params - a - b)) / (4 * h * h) for b in eye] for a in eye])
+        return slope, bend
+
+    shares = np.array([(level <= c).mean() for c in range(m)])
+    params = np.concatenate((np.zeros(k), np.log(shares / (1 - shares))))
+    for _ in range(12):
+        slope, bend = numeric(params)
+        params = params - np.linalg.solve(bend, slope)
+    return params, np.sqrt(np.diag(np.linalg.inv(-numeric(params)[1])))
+
+
+def test_ordinal_fit_matches_numeric_derivatives(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(1, 6, (600, 2)).astype(float)
+    level = np.clip(np.floor(x @ [0.9, 0.3] + rng.logistic(size=600)), 2, 5) - 2
+    rows = spark.createDataFrame([(*map(float, r), float(v) / 2, 1) for r, v in zip(x, level)], "a double, b double, y double, n long")
+    levels, estimates, errors = fit_ordinal(rows, "y", ["a", "b"], "n")
+    expected, expected_errors = _ordinal_fit(x, level.astype(int))
+    assert levels == [0, 0.5, 1, 1.5]
+    assert estimates == pytest.approx(expected, rel=1e-3, abs=1e-4) and errors == pytest.approx(expected_errors, rel=1e-3, abs=1e-4)
+
+
+def test_ordinal_fit_without_a_maximum(spark):
+    rows = spark.createDataFrame([(float(i), float(i > 4), 1) for i in range(9)], "a double, y double, n long")
+    assert fit_ordinal(rows, "y", ["a"], "n")[1:] == (None, None)
+    assert fit_ordinal(rows.where("a < 3"), "y", ["a"], "n") == ([0.0], None, None)
+
+
+def test_ordinal_factors_of_the_reviews(spark, small):
+    got = Fa.ordinal_factors(spark, small).collect()
+    assert [r.position for r in got] == list(range(1, len(got) + 1)) and [r.term for r in got[:4]] == Fa.ASPECTS
+    cuts = [r for r in got if r.term == "threshold"]
+    assert sorted(cuts, key=lambda r: r.level) == sorted(cuts, key=lambda r: r.estimate) and all(r.std_error > 0 for r in got)
