@@ -25,7 +25,8 @@ from brewlens.session import work_area
 WINDOW_WORDS = 10
 
 #: Benchmark text searched in one pass over the documents; a larger benchmark takes several passes.
-PASS_BYTES = 64_000_000
+#: The windows of a pass take about 45 times its bytes while they are built, and 9 times in each task.
+PASS_BYTES = 8_000_000
 
 #: Every so many words of a run, the suffix keeps its position.
 SAMPLE_EVERY = 8
@@ -45,25 +46,44 @@ FOUND = StructType([
 
 @dataclass
 class Windows:
-    """Distinct benchmark windows as rows of word numbers (from 1), right-aligned and padded with 0."""
+    """Distinct benchmark windows as rows of word numbers (from 1), right-aligned and padded with 0.
+
+    The items of window w are ``names[i]`` for the i in ``items[bounds[w]:bounds[w + 1]]``.
+    """
 
     words: dict[bytes, int]
     rows: np.ndarray
     lengths: np.ndarray
-    items: list[list[str]]
+    names: list[str]
+    items: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def of(cls, benchmark: list[tuple[str | None, str | None]], size: int) -> Windows:
-        words: dict[bytes, int] = {}
-        found: dict[tuple[int, ...], set[str]] = {}
-        for item, text in benchmark:
-            numbers = [words.setdefault(w, len(words) + 1) for w in (text or "").encode().translate(WORD_BYTES).split()]
-            for start in range(max(1, len(numbers) - size + 1) if numbers else 0):
-                found.setdefault(tuple(numbers[start : start + size]), set()).update([] if item is None else [item])
-        rows = np.zeros((len(found), size), np.int32)
-        for row, window in zip(rows, found):
-            row[size - len(window) :] = window
-        return cls(words, rows, np.array([len(w) for w in found], np.int64), [sorted(i) for i in found.values()])
+        words = Words([(text or "").encode().translate(WORD_BYTES) for _, text in benchmark])
+        numbers, counts = words.codes.astype(np.int32) + 1, words.counts
+        many = np.where(counts > 0, np.maximum(1, counts - size + 1), 0)
+        text, first = np.repeat(np.arange(len(many)), many), np.repeat(words.bounds[:-1] - np.cumsum(many) + many, many)
+        first += np.arange(len(first))
+        lengths = np.minimum(counts, size)[text]
+        rows = np.zeros((len(first), size), np.int32)
+        for back in range(size):
+            long = lengths > back
+            rows[long, size - 1 - back] = numbers[(first + lengths - 1 - back)[long]]
+        # Equal windows are one; its rows compare as plain bytes.
+        _, kept, window = np.unique(rows.view(np.dtype((np.void, rows.itemsize * size))).ravel(), return_index=True, return_inverse=True)
+        names = sorted({item for item, _ in benchmark if item is not None})
+        number = {name: i for i, name in enumerate(names)}
+        item = np.array([number.get(item, -1) for item, _ in benchmark] or [0], np.int64)[text]
+        pairs = np.unique((window * len(names) + item)[item >= 0])
+        bounds = np.searchsorted(pairs, np.arange(len(kept) + 1) * len(names))
+        return cls(
+            {w: i for i, w in enumerate(words.distinct.to_pylist(), 1)}, rows[kept], lengths[kept],
+            names, (pairs % max(1, len(names))).astype(np.int32), bounds,
+        )
+
+    def items_of(self, window: int) -> list[str]:
+        return [self.names[i] for i in self.items[self.bounds[window] : self.bounds[window + 1]]]
 
 
 class WaveletMatrix:
@@ -193,7 +213,7 @@ def find_windows(texts: list[bytes | None], windows: Windows) -> list[pa.Array]:
         hit = np.cumsum(change[:-1]) > 0
         text = np.searchsorted(words.bounds, start, side="right") - 1
         for pair in np.unique(text * len(windows.rows) + window).tolist():
-            items[pair // len(windows.rows)].update(windows.items[pair % len(windows.rows)])
+            items[pair // len(windows.rows)].update(windows.items_of(pair % len(windows.rows)))
     hits = np.diff(np.concatenate(([0], np.cumsum(hit)))[words.bounds])
     spans: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
     for row in np.flatnonzero(hits).tolist():
