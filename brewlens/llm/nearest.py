@@ -11,6 +11,8 @@ that a vector not seen yet is nearer than those found.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,14 @@ PROJECTIONS = 8
 #: The search stops when a nearer vector would have shown up with this probability.
 CONFIDENCE = 0.97
 
-#: Vectors in a block of the table and in a block of queries.
-BLOCK_ROWS = 16_384
+#: Vectors in a block; queries are copied once for each block.
+BLOCK_ROWS = 32_768
 
 #: Vectors in a leaf of the tree.
 LEAF_ROWS = 64
 
+FOUND = ["query_id", "found_id", "score"]
+
 SEED = 7
 
 
@@ -71,40 +75,44 @@ class ProjectionTree:
         return np.einsum("ij,ij->i", outside, outside)
 
 
-def search_block(
-    vectors: np.ndarray, numbers: np.ndarray, queries: np.ndarray, own: np.ndarray, longest: float, k: int, stop: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, row, inner product) of the ``k`` largest inner products that each query finds.
+class Block:
+    """A block of vectors with its tree, built once for all queries.
 
     Vectors get one more component that makes all equally long, so the
     largest inner product is the smallest distance.  ``longest`` is the
     length of the longest vector of the whole table.
     """
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    extended = np.column_stack((vectors, np.sqrt(np.maximum(0, longest**2 - squares))))
-    directions = np.random.default_rng(SEED).standard_normal((extended.shape[1], PROJECTIONS))
-    points, projected = extended @ directions, queries @ directions[:-1]
-    tree = ProjectionTree(points)
-    lengths = np.einsum("ij,ij->i", queries, queries) + longest**2
-    out = []
-    for q, query in enumerate(queries):
-        reach = tree.distances(projected[q])
-        order = np.argsort(reach)
-        best_rows, best = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 4
-        while at < len(order):
-            rows = np.concatenate([tree.leaves[leaf] for leaf in order[at : at + step]])
-            rows = rows[numbers[rows] != own[q]]
-            best_rows, best = np.append(best_rows, rows), np.append(best, vectors[rows] @ query)
-            at += step
-            if len(best) > k:
-                keep = np.lexsort((numbers[best_rows], -best))[:k]
-                best_rows, best = best_rows[keep], best[keep]
-            if at < len(order) and len(best) == k and reach[order[at]] > stop * max(0.0, lengths[q] - 2 * best.min()):
-                break
-            step *= 2
-        out.append((np.full(len(best), q), best_rows, best))
-    return tuple(np.concatenate(part) for part in zip(*out)) if out else (np.zeros(0, np.int64),) * 3
+
+    def __init__(self, numbers: np.ndarray, vectors: np.ndarray, longest: float):
+        self.numbers, self.vectors, self.longest = numbers, vectors, longest
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        extended = np.column_stack((vectors, np.sqrt(np.maximum(0, longest**2 - squares))))
+        self.directions = np.random.default_rng(SEED).standard_normal((extended.shape[1], PROJECTIONS))
+        self.tree = ProjectionTree(extended @ self.directions)
+
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int, stop: float) -> pa.RecordBatch:
+        """The ``k`` largest inner products that each query finds, the vector of its ``own`` number aside."""
+        projected = queries @ self.directions[:-1]
+        lengths = np.einsum("ij,ij->i", queries, queries) + self.longest**2
+        out = []
+        for q, query in enumerate(queries):
+            reach = self.tree.distances(projected[q])
+            order = np.argsort(reach)
+            best_rows, best = np.zeros(0, np.int64), np.zeros(0)
+            at, step = 0, 4
+            while at < len(order):
+                rows = np.concatenate([self.tree.leaves[leaf] for leaf in order[at : at + step]])
+                rows = rows[self.numbers[rows] != own[q]]
+                best_rows, best = np.append(best_rows, rows), np.append(best, self.vectors[rows] @ query)
+                at += step
+                if len(best) > k:
+                    keep = np.lexsort((self.numbers[best_rows], -best))[:k]
+                    best_rows, best = best_rows[keep], best[keep]
+                if at < len(order) and len(best) == k and reach[order[at]] > stop * max(0.0, lengths[q] - 2 * best.min()):
+                    break
+                step *= 2
+            out.append((np.full(len(best), own[q]), self.numbers[best_rows], best))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*out)], FOUND)
 
 
 def nearest_neighbours(
@@ -119,8 +127,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` vectors found with the largest inner product for each query.
 
-    Every vector is indexed, and every block of queries meets every block of
-    vectors.  A vector that is null, empty, zero, or holds a null or
+    Every vector is indexed in one block, and every query meets every block.  A vector that is null, empty, zero, or holds a null or
     non-finite component takes no part, nor does a row without an id.  Rows
     that repeat an id count once, with the smallest vector; no query finds its
     own id.  Equal scores rank by id.  Only vectors with as many components as
@@ -128,47 +135,51 @@ def nearest_neighbours(
     """
     work = work_area(vectors.sparkSession, work)
 
-    def usable(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    def usable(rows: DataFrame, name: str) -> DataFrame:
         vector = F.col(f"`{vector_column}`").cast("array<double>")
         finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         rows = rows.where(finite & F.exists(vector, lambda x: x != 0))
         rows = rows.select(F.col(f"`{id_column}`").alias("id"), vector.alias("vector")).where("id is not null")
-        rows = work.materialize(rows.groupBy("id").agg(F.min("vector").alias("vector")), name)
-        return rows, -(-rows.count() // block_rows) or 1
+        return work.materialize(rows.groupBy("id").agg(F.min("vector").alias("vector")), name)
 
-    def met(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        """The rows once for each block of the other side."""
-        return rows.select(
-            "id", "vector", F.size("vector").alias("size"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
-        ).groupBy("size", "query_block", "block")
-
-    (indexed, blocks), (asked, query_blocks) = usable(vectors, "vectors"), usable(queries, "queries")
+    indexed, asked = usable(vectors, "vectors"), usable(queries, "queries")
+    blocks = -(-indexed.count() // block_rows) or 1
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest = math.sqrt(indexed.agg(F.max(square)).first()[0] or 0.0)
     stop = chi_square_quantile(confidence, PROJECTIONS)
 
-    def search(own: pa.Table, others: pa.Table) -> pa.Table:
-        queries, rows = (t.column("vector").combine_chunks().flatten().to_numpy().reshape(len(t), -1) if len(t) else None for t in (own, others))
-        names, numbers = own.column("id").to_numpy(), others.column("id").to_numpy()
-        if queries is None or rows is None:
-            return found_table(names[:0], numbers[:0], np.zeros(0))
-        query, row, score = search_block(rows, numbers, queries, names, longest, k, stop)
-        return found_table(names[query], numbers[row], score)
-
-    found = (
-        met(asked, "query_block", query_blocks, "block", blocks)
-        .cogroup(met(indexed, "block", blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, found_id long, score double")
-    )
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each block and vector size, the vectors come first, then all queries."""
+        runs = (run for batch in batches for run in runs_of(batch))
+        for size, same_size in groupby(runs, key=lambda run: run[0]):
+            block = None
+            for asks, same_side in groupby(same_size, key=lambda run: run[1]):
+                if not asks:
+                    numbers, rows = zip(*(run[2:] for run in same_side))
+                    block = Block(np.concatenate(numbers), np.concatenate(rows), longest)
+                elif block:
+                    yield from (block.search(own, rows, k, stop) for _, _, own, rows in same_side)
+
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sides = [rows.select("id", "vector", F.size("vector").alias("size"), F.lit(asks).alias("asks"), at.alias("block"))
+             for rows, asks, at in ((indexed, False, block), (asked, True, every))]
+    dealt = sides[0].unionByName(sides[1]).repartitionById(blocks, "block").sortWithinPartitions("size", "asks")
+    found = dealt.select("size", "asks", "id", "vector").mapInArrow(search, "query_id long, found_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "found_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("found_id").alias(id_column), "score"
     )
 
 
-def found_table(query: np.ndarray, found: np.ndarray, score: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": pa.array(query, pa.int64()), "found_id": pa.array(found, pa.int64()), "score": pa.array(score, pa.float64())})
+def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    """(size, asks, ids, vectors) of each stretch of rows alike in the first two."""
+    sizes, asks, numbers = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+    cuts = np.flatnonzero((sizes[1:] != sizes[:-1]) | (asks[1:] != asks[:-1])) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]):
+        if start < stop:
+            rows = batch.column(3).slice(start, stop - start).flatten().to_numpy()
+            yield int(sizes[start]), bool(asks[start]), numbers[start:stop], rows.reshape(stop - start, -1)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
