@@ -30,6 +30,9 @@ from brewlens.session import WorkArea, work_area
 #: Ids of a range; one merge holds at most this many ids of each list.
 ID_RANGE = 8192
 
+#: Groups over which copies of one text are spread to be compared with the smallest id.
+SPREAD = 16
+
 #: Stands for a missing id in the lists.
 NO_ID = -(2**63)
 
@@ -78,10 +81,12 @@ def judged(docs: DataFrame, id_column: str, text_column: str, part_column: str,
 
 
 def later_copies(rows: DataFrame) -> DataFrame:
-    """(part, id) of the rows whose text a smaller id has."""
+    """(part, id) of the rows whose text a smaller id has.  The rows of one text are spread over SPREAD groups."""
     first = rows.groupBy("text_hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    first = first.where("first_id < last_id").select("text_hash", "first_id")
-    return rows.join(first, "text_hash").where("id > first_id").select("part", "id")
+    groups = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread")
+    first = first.where("first_id < last_id").select("text_hash", "first_id", groups)
+    spread = F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")
+    return rows.withColumn("spread", spread).join(first, ["text_hash", "spread"]).where("id > first_id").select("part", "id")
 
 
 def posting_lists(entries: DataFrame) -> DataFrame:
