@@ -114,9 +114,17 @@ def edge_readings(text: str) -> list[str]:
     return list(dict.fromkeys(a + core + b for a in starts for b in ends))
 
 
+def can_be_word(text: str) -> bool:
+    """Whether ``text`` has a letter, or signs enough that can stand for letters, as in ``@$$``."""
+    return any(map(str.isalpha, text)) or sum(sign in READINGS for sign in text) > 1
+
+
 def plain_words(token: str, model: np.ndarray) -> list[str]:
     """The words that a token without white space can stand for; both count if a sign at its edge may be a letter."""
-    if not any(map(str.isalpha, token)):
+    bare = token.strip(NO_LETTERS)
+    if bare.isalpha() and not TRIPLE.search(bare):  # most words are not disguised
+        return [bare]
+    if not can_be_word(token):
         return []
     found: list[str] = []
     for core in edge_readings(token):
@@ -140,7 +148,7 @@ def restored_words(texts: list[bytes | None], model: np.ndarray) -> tuple[np.nda
     ends = np.concatenate(([True], text[1:] != text[:-1], [True])) if len(text) else np.ones(1, bool)
     for start, stop in single_runs(single[1:-1], ends):
         spelled = " ".join(tokens[c] for c in words.codes[start:stop])
-        if any(map(str.isalpha, spelled)):
+        if can_be_word(spelled):
             own = [numbers.setdefault(w, len(numbers)) for reading in edge_readings(spelled) for w in restore(reading, model).split()]
             pairs.append(np.array(own, np.int64) + text[start] * (1 << 32))
     every = np.unique(np.concatenate(pairs))
@@ -163,6 +171,28 @@ def single_runs(single: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
+def letter_triples(tokens: list[str], times: np.ndarray) -> np.ndarray:
+    """How often each letter class follows each two others in the undisguised words among ``tokens``.
+
+    These are words of letters, perhaps with signs around them, and no letter
+    three times in a row.
+    """
+    lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 3
+    signs = np.frombuffer("".join(f"\n\n{token}\n" for token in tokens).encode("utf-32-le", "replace"), np.uint32)
+    distinct, place = np.unique(signs, return_inverse=True)
+    kinds = [chr(sign) for sign in distinct.tolist()]
+    classes = np.array([letter_class(k) if k.isalpha() else 0 for k in kinds] or [0])[place]
+    odd = np.array([not k.isalpha() and k not in AROUND and k != "\n" for k in kinds] or [False])[place]
+    letter, token = classes > 0, np.repeat(np.arange(len(tokens)), lengths)
+    starts = letter & ~np.concatenate(([False], letter[:-1]))
+    odd[2:] |= letter[2:] & (signs[2:] == signs[1:-1]) & (signs[2:] == signs[:-2])
+    plain = (np.bincount(token[starts], minlength=len(tokens)) == 1) & (np.bincount(token[odd], minlength=len(tokens)) == 0)
+    last = np.concatenate(([0], classes[:-1]))
+    before = np.where(last > 0, np.concatenate(([0], last[:-1])), 0)
+    used = (letter | (last > 0)) & plain[token]
+    return np.bincount(((before * CLASSES + last) * CLASSES + classes)[used], times[token[used]], CLASSES**3).astype(np.int64)
+
+
 def character_model(texts: DataFrame) -> np.ndarray:
     """Log probability of each letter class after two others, from the undisguised words of ``texts``."""
 
@@ -170,14 +200,8 @@ def character_model(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for block in blocks(batch, "text", BLOCK_BYTES):
                 words = Words([(t or b"").translate(SPACED) for t in text_bytes(block, "text")])
-                times, counts = np.bincount(words.codes, minlength=len(words.distinct)), np.zeros(CLASSES**3, np.int64)
-                for token, n in zip(words.distinct.to_pylist(), times.tolist()):
-                    core = token.decode(errors="replace").strip(AROUND)
-                    if core.isalpha() and not TRIPLE.search(core):
-                        a = b = 0
-                        for c in (*map(letter_class, core), 0):
-                            counts[(a * CLASSES + b) * CLASSES + c] += n
-                            a, b = b, c
+                tokens = [w.decode(errors="replace") for w in words.distinct.to_pylist()]
+                counts = letter_triples(tokens, np.bincount(words.codes, minlength=len(tokens)))
                 used = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["triple", "n"])
 
@@ -202,11 +226,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, work: WorkArea | None = None) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, word_features: int = WORD_FEATURES, work: WorkArea | None = None
+) -> ToxicityModel:
     """Learn words from at most ``rows`` labelled documents (see ``labelled_sample``), and letters from all ``docs``.
 
     The words looked at are those that toxic documents hold most beyond
-    their share, WORD_FEATURES at most.
+    their share, ``word_features`` at most.
     """
     work = work_area(docs.sparkSession, work)
     sample = work.materialize(labelled_sample(docs, labels, "toxic", rows), "toxicity_sample")
@@ -229,7 +255,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, wo
     )
     excess = F.col("toxic") * F.log((F.col("toxic") + 0.5) * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1)))
     chosen = counted.where(F.col("toxic") >= LEAST_DOCUMENTS).withColumn("excess", excess).where("excess > 4")
-    names = [r["word"] for r in chosen.orderBy(F.desc("excess"), "word").limit(WORD_FEATURES).collect()]
+    names = [r["word"] for r in chosen.orderBy(F.desc("excess"), "word").limit(word_features).collect()]
     kept = held.select("label", F.array_intersect("words", F.array(*map(F.lit, names)) if names else F.array().cast("array<string>")).alias("words"))
     rows_ = kept.toArrow()
     number = {n: i for i, n in enumerate(names)}

@@ -1,7 +1,10 @@
 """Disguised words are restored, and held-out labels are predicted."""
 
+import itertools
 import os
+import random
 
+import numpy as np
 import pytest
 
 from brewlens.llm import toxicity as t
@@ -35,6 +38,45 @@ def test_word_ending_in_signs_for_letters(model):
     assert "boss" in t.plain_words("bo$$", model.characters) and "boss" in t.plain_words("(bo$$!)", model.characters)
 
 
+@pytest.mark.parametrize("text, word", [("@$$", "ass"), ("455", "ass"), ("(455)", "ass"), ("4 5 5", "ass")])
+def test_words_made_only_of_signs(text, word):
+    """Under a model of this one word; numbers alone and single signs are no words."""
+    table = t.letter_triples([word], np.ones(1)).reshape((t.CLASSES,) * 3) + 1e-3
+    _, _, words = t.restored_words([text.encode()], np.log(table / table.sum(axis=2, keepdims=True)))
+    assert word in words
+    assert t.plain_words("7", table) == t.plain_words("#--", table) == []
+
+
+def test_letters_of_undisguised_words():
+    tokens = ["", "a", "(idea),", "é", "i'm", "aaa", "b2", "…", "boss!", "a-", "x" * 2, "$a"]
+    times, plain = np.arange(1, 13), {"a": (1, 9), "idea": (2,), "é": (3,), "boss": (8,), "xx": (10,)}
+    expected = np.zeros(t.CLASSES**3, np.int64)
+    for word, places in plain.items():
+        classes = [0, 0, *map(t.letter_class, word), 0]
+        for a, b, c in zip(classes, classes[1:], classes[2:]):
+            expected[(a * t.CLASSES + b) * t.CLASSES + c] += sum(times[i] for i in places)
+    assert (t.letter_triples(tokens, times) == expected).all() and not t.letter_triples([], times[:0]).any()
+
+
+def test_search_agrees_with_trying_all_readings(model):
+    rng = random.Random(6)
+    for _ in range(300):
+        text = "".join(rng.choices("idotas1@$0!+-|", k=rng.randrange(1, 7)))
+        best = {}
+        for choice in itertools.product(*t.readings(text)):
+            total, before, last = 0.0, 0, 0
+            for letters, weight in choice:
+                total += weight
+                for new in map(t.letter_class, letters):
+                    if new or last:
+                        total += model.characters[before, last, new]
+                        before, last = last, new
+            total += model.characters[before, last, 0] if last else 0.0
+            read = "".join(letters for letters, _ in choice)
+            best[read] = max(total, best.get(read, -np.inf))
+        assert best[t.restore(text, model.characters)] == pytest.approx(max(best.values()))
+
+
 @pytest.mark.parametrize("end", ["i d i o t.", "i d i o t!", "i d i o t, he said", '"i d i o t"', "(i d i o t)", "i d i o t !", "i, d, i, o, t", "1 d 1 0 t?!"])
 def test_spaced_out_word_beside_punctuation(model, end):
     assert model.score([f"what an {end}".encode()])[0] > 0.5
