@@ -1,10 +1,11 @@
 """Texts as vocabulary pieces and back, by the shortest path through a weighted transducer.
 
-The normaliser (a space marks every word start), the vocabulary's pieces and
-the byte-by-number fallback are compiled into one automaton over bytes whose
-arcs cost minus the log-weight of the piece they complete.  Composed with a
-text it spans all ways to write the text; the cheapest path (smallest sum of
-costs) gives the piece ids.  Repeated words of a block are solved once.
+The vocabulary's normaliser is compiled into a transducer that rewrites
+characters, its pieces and the byte-by-number fallback into an automaton over
+bytes whose arcs cost minus the log-weight of the piece they complete.
+Composed with a text, the two span all ways to write it; the cheapest path
+(smallest sum of costs) gives the piece ids.  Repeated words of a block are
+solved once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from brewlens.llm.texts import Words, append_columns
 
 
 def encode_block(texts: list[bytes | None], vocabulary: Vocabulary) -> pa.ListArray:
-    words = Words([units(t) for t in texts], PART_END)
+    words = Words([units(t, vocabulary) for t in texts], PART_END)
     counts, found = np.zeros(len(words.distinct), np.int64), []
     start, used = np.zeros(len(words.distinct), np.int64), 0
     for part, lattices in search(words.distinct, vocabulary, best=True):
@@ -47,7 +48,8 @@ def encode(
     """``docs`` with the piece ids of each whole text.
 
     A null text has null ids, an empty one none.  Any UTF-8 text can be
-    encoded, since bytes that no piece covers are written by number.
+    encoded, since bytes that no piece covers are written by number.  What the
+    vocabulary's normaliser rewrites is encoded, and decoded later, as rewritten.
     """
     vocabulary = vocabulary or load_vocabulary()
     result = StructType([StructField(ids_column, ArrayType(IntegerType()))])

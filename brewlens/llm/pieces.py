@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from brewlens.llm.normaliser import Normaliser, charsmap_rules
+
 #: Natural-log weight of writing one byte by its own number, per byte; below that of any piece.
 BYTE_WEIGHT = -30.0
 
@@ -33,15 +35,18 @@ class Vocabulary:
 
     ``pieces[i]`` are the bytes that id ``i`` stands for (a space marks a word
     start), empty for control ids, which no text contains.  ``byte_ids[b]`` is
-    the id that writes byte ``b`` by number.
+    the id that writes byte ``b`` by number.  ``rules`` and ``trims`` are those
+    of the Normaliser that texts go through first.
     """
 
     pieces: tuple[bytes, ...]
     weights: tuple[float, ...]
     byte_ids: tuple[int, ...]
+    rules: tuple[tuple[str, str], ...] = ()
+    trims: bool = False
 
     def __hash__(self) -> int:
-        return hash((len(self.pieces), self.pieces[-1], self.weights[-1]))
+        return hash((len(self.pieces), self.pieces[-1], self.weights[-1], len(self.rules), self.trims))
 
     @property
     def written(self) -> list[bytes]:
@@ -52,12 +57,19 @@ class Vocabulary:
         return out
 
 
-def units(text: bytes | None) -> bytes:
-    """``text`` as the parts that pieces never cross, separated by PART_END.
+@lru_cache(maxsize=2)
+def normaliser(vocabulary: Vocabulary) -> Normaliser:
+    """Compiled once in each worker process."""
+    return Normaliser(vocabulary.rules, vocabulary.trims)
+
+
+def units(text: bytes | None, vocabulary: Vocabulary) -> bytes:
+    """The normalised ``text`` as the parts that pieces never cross, separated by PART_END.
 
     A leading space marks the first word like any other.  A part is a line
     break, or a word with the spaces before it.
     """
+    text = text and normaliser(vocabulary)(text)
     if not text:
         return b""
     parts = (b" " + text).replace(b" ", PART_END + b" ").replace(b" " + PART_END, b" ")
@@ -73,7 +85,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     are minus the merge rank; each rank r becomes the log-probability of
     Zipf's law, 1 / (r + 1) over the sum of all.
     """
-    from sentencepiece import SentencePieceProcessor
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
     path = path or os.environ["TOKENIZER_DIR"]
     model = SentencePieceProcessor(model_file=os.path.join(path, DEFAULT_MODEL) if os.path.isdir(path) else path)
@@ -81,9 +93,10 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     if not all(map(model.is_byte, byte_ids)):
         raise ValueError("the vocabulary has no byte pieces, so it cannot write every text")
-    sample = "ﬁ Å　½ x\n y"
-    if model.decode(model.encode(sample)) != sample:
-        raise ValueError("the model's normaliser rewrites texts, which would not be restored")
+    written = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+    spaces = written.normalizer_spec
+    if not (spaces.add_dummy_prefix and spaces.escape_whitespaces) or written.trainer_spec.treat_whitespace_as_suffix:
+        raise ValueError("the vocabulary does not mark every word's start")
     special = {*byte_ids, *(i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
     pieces = tuple(b"" if i in special else model.id_to_piece(i).replace("▁", " ").encode() for i in range(size))
     if any(p.rstrip(b" ").count(b" ", len(p) - len(p.lstrip(b" "))) or len(p) > 1 and b"\n" in p for p in pieces):
@@ -96,7 +109,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         ranks[order] = np.arange(len(order))
         scores[usual] = -np.log(ranks + 1) - np.log(np.sum(1 / (np.arange(len(order)) + 1)))
     scores[~usual] = BYTE_WEIGHT
-    return Vocabulary(pieces, tuple(scores.tolist()), tuple(byte_ids))
+    rules = charsmap_rules(spaces.precompiled_charsmap)
+    return Vocabulary(pieces, tuple(scores.tolist()), tuple(byte_ids), rules, spaces.remove_extra_whitespaces)
 
 
 class Automaton:

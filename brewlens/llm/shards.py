@@ -46,33 +46,50 @@ def assign_shards(
     pass_bits: int = PASS_BITS,
     work: WorkArea | None = None,
 ) -> DataFrame:
-    """(id, n_bytes, shard) of each row; ``shard`` is a string of hash bits, no shard is a prefix of another.
+    """``docs`` with the UTF-8 bytes of each text, ``n_bytes``, and its ``shard``.
 
-    Every shard holds at most ``shard_bytes`` of UTF-8 text, save that a
-    longer text has a shard of its own.  Null texts count 0 bytes; null ids
-    hash like any value.  Small tables have the one shard ''.
+    A shard is a string of hash bits; no shard is a prefix of another.  Every
+    shard holds at most ``shard_bytes`` of text, save that a longer text has a
+    shard of its own.  Null texts count 0 bytes; null ids hash like any value,
+    and rows that repeat an id keep their own texts.  Small tables have the one
+    shard ''.  Input columns named like the two results are replaced.
     """
     work = work_area(docs.sparkSession, work)
-    bits = [F.lpad(F.bin(F.xxhash64(c)), 64, "0") for c in ("id", F.monotonically_increasing_id())]
+    bits = [F.lpad(F.bin(F.xxhash64(c)), 64, "0") for c in (F.col(f"`{id_column}`"), F.monotonically_increasing_id())]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_bytes", "shard")]
     rows = docs.select(
-        F.col(f"`{id_column}`").alias("id"),
+        F.struct(*kept).alias("row"),
         F.coalesce(F.octet_length(F.col(f"`{text_column}`")), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.concat(*bits).alias("hash"),
     )
-    open_rows = work.materialize(rows.withColumn("hash", F.concat(*bits)), "hashed_rows")  # numbers must not change later
-    done, depth = [], 0
+    rows = work.materialize(rows, "hashed_rows")  # numbers must not change later
+    open_rows, done, depth = rows.select("n_bytes", "hash"), [], 0
     while True:
         closed, depth = depth, min(ALL_BITS, depth + pass_bits)
-        celled = open_rows.withColumn("cell", F.substring("hash", 1, depth))
-        cells = celled.groupBy("cell").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("rows"))
+        cell = F.substring("hash", 1, depth)
+        cells = open_rows.groupBy(cell.alias("cell")).agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("rows"))
         directory = work.materialize(directory_pass(cells, closed, depth, shard_bytes), "shard_directory")
-        placed = celled.join(directory, "cell")
-        done.append(placed.where("shard is not null").select(F.col("id").alias(id_column), "n_bytes", "shard"))
-        if directory.where("shard is null").isEmpty():
+        # only cells of this pass's open shards are in the directory, so a row finds its shard in one pass alone
+        placed = rows.withColumn("cell", cell).join(directory.where("shard is not null"), "cell")
+        done.append(placed.select("row.*", "n_bytes", "shard"))
+        oversized = directory.where("shard is null").select("cell")
+        if oversized.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        open_rows = work.materialize(placed.where("shard is null").select("id", "n_bytes", "hash"), "oversized_rows")
+        open_rows = open_rows.withColumn("cell", cell).join(oversized, "cell", "left_semi").select("n_bytes", "hash")
+        open_rows = work.materialize(open_rows, "oversized_rows")
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the rows of ``assign_shards`` to a new folder, one folder with one file for each shard.
+
+    The folders are named by the shard's bits after a ``b``, which keeps
+    leading zeros when they are read back as a column.
+    """
+    named = sharded.withColumn("shard", F.concat(F.lit("b"), "shard"))
+    named.repartition("shard").write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage shard of each document and the document's bytes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return assign_shards(docs)
+    return assign_shards(docs).select("doc_id", "n_bytes", "shard")

@@ -20,7 +20,7 @@ COUNTS = StructType([StructField("n_tokens", LongType()), StructField("n_bytes",
 
 
 def count_block(texts: list[bytes | None], vocabulary: Vocabulary) -> list[pa.Array]:
-    words = Words([units(t) for t in texts], PART_END)
+    words = Words([units(t, vocabulary) for t in texts], PART_END)
     pieces = np.zeros(len(words.distinct), np.int64)
     for part, lattices in search(words.distinct, vocabulary, best=True):
         pieces[part] = lattices.pieces[lattices.end]

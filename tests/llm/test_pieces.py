@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from brewlens.llm import piece_codec, pieces, token_counts
 
@@ -22,12 +22,13 @@ def vocabulary():
     return pieces.load_vocabulary()
 
 
-@pytest.fixture(scope="module")
-def library(vocabulary):
-    """The same pieces and weights as a unigram model of the library."""
-    model = sentencepiece_model_pb2.ModelProto()
+def model_file():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL), "rb") as file:
-        model.ParseFromString(file.read())
+        return sentencepiece_model_pb2.ModelProto.FromString(file.read())
+
+
+def unigram_library(model, vocabulary):
+    """The library's own unigram model with these pieces and weights."""
     model.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
     for number, piece in enumerate(model.pieces):
         if vocabulary.pieces[number]:
@@ -35,6 +36,11 @@ def library(vocabulary):
     return SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
+@pytest.fixture(scope="module")
+def library(vocabulary):
+    return unigram_library(model_file(), vocabulary)
+
+
 def segmentations(word, by_piece):
     """Every way to write ``word`` with pieces, as (weight, number of pieces)."""
     if not word:
@@ -78,6 +84,31 @@ def test_encoding_matches_library(spark, vocabulary, library, small):
         assert counted[row.doc_id] == len(row.piece_ids)
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_rewriting_normaliser_matches_library(spark, small, tmp_path, rule):
+    model = model_file()
+    model.normalizer_spec.ParseFromString(
+        sentencepiece_model_pb2.ModelProto.FromString(
+            SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+        ).normalizer_spec.SerializeToString()
+    )
+    path = tmp_path / "rewriting.model"
+    path.write_bytes(model.SerializeToString())
+    vocabulary = pieces.load_vocabulary(str(path))
+    assert len(vocabulary.rules) > 1000 and vocabulary.trims
+    library = unigram_library(model, vocabulary)
+    texts = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").limit(60).collect()]
+    texts += [t for t in ODD_TEXTS if t and "▁" not in t]
+    texts += ["ﬁne　Å A\u030a ½ ＡＢＣ", "e\u0301\u0323 e\u0323\u0301 q\u0301", "\u1100\u1161\u11a8 ㍿ ﷺ", "\u3000 \u00a0", "İSTANBUL ß"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    back = piece_codec.decode(piece_codec.encode_restorable(docs, vocabulary=vocabulary), vocabulary=vocabulary)
+    for row in back.collect():
+        expected = library.encode(row.text)
+        assert row.piece_ids == expected or same_weight(row.piece_ids, expected, vocabulary)
+        assert row.decoded == library.decode(expected)
+        assert row.restored == (row.decoded == row.text)
+
+
 def same_weight(a, b, vocabulary):
     """The library adds in single precision, so paths of almost equal weight can differ."""
     total = [sum(vocabulary.weights[i] for i in ids) for ids in (a, b)]

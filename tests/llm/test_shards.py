@@ -29,6 +29,19 @@ def test_splits_only_oversized_shards(spark):
         assert len(check(got, 1000)) > 40
 
 
+def test_rows_keep_their_texts_and_shards_are_written_apart(spark, tmp_path):
+    rows = [(i % 5, f"{i} " * 60, i, "old") for i in range(300)] + [(None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hash long, Shard string")
+    got = shards.assign_shards(docs, shard_bytes=2000, pass_bits=2)
+    assert got.columns == ["doc_id", "text", "hash", "n_bytes", "shard"]
+    assert sorted(map(str, got.select("doc_id", "text", "hash").collect())) == sorted(map(str, docs.drop("Shard").collect()))
+    check(got.collect(), 2000)
+    shards.write_shards(got, str(tmp_path / "out"))
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert {(r.hash, r.shard) for r in back.collect()} == {(r.hash, "b" + r.shard) for r in got.collect()}
+    assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in (tmp_path / "out").glob("shard=*"))
+
+
 def test_small_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a")], "doc_id long, text string")
     assert [r.shard for r in shards.assign_shards(docs).collect()] == ["", ""]
