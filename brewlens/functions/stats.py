@@ -1,8 +1,8 @@
 """Tail probabilities of Student's t and Fisher's F.
 
 Used on the handful of rows a regression summary has, so plain Python is
-enough.  Both come from the regularized incomplete beta function, evaluated
-by its continued fraction (modified Lentz method).
+enough.  Both come from the regularized incomplete beta function, whose
+continued fraction is cut at twice the depth until its value stays the same.
 """
 
 from __future__ import annotations
@@ -10,30 +10,27 @@ from __future__ import annotations
 import math
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _fraction(a: float, b: float, x: float, depth: int) -> float:
+    """The continued fraction 1 / (1 + e1 / (1 + e2 / ...)) of I_x(a, b), cut after 2 * depth terms.
+
+    It is worked out from its innermost term.  Terms come in pairs:
+    e[2m] = m (b - m) x / ((a + 2m - 1) (a + 2m)) and
+    e[2m + 1] = -(a + m) (a + b + m) x / ((a + 2m) (a + 2m + 1)).
+    """
+    inner = 1.0
+    for m in range(depth, 0, -1):
+        inner = 1.0 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m) * inner)
+        inner = 1.0 - (a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1) * inner)
+    return 1.0 / inner
+
+
+def _lower_part(a: float, b: float, x: float) -> float:
+    """I_x(a, b) for x below the distribution's mean, where the fraction settles quickly."""
+    log_scale = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)
+    depth, value, last = 16, _fraction(a, b, x, 8), math.inf
+    while abs(value - last) > 1e-15 * abs(value) and depth <= 1 << 16:
+        value, last, depth = _fraction(a, b, x, depth), value, depth * 2
+    return math.exp(log_scale) * value
 
 
 def _upper_gamma(b: float, y: float) -> float:
@@ -63,12 +60,9 @@ def regularized_beta(a: float, b: float, x: float) -> float:
         return 0.0
     if x >= 1.0:
         return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+    if x * (a + b) <= a:
+        return _lower_part(a, b, x)
+    return 1.0 - _lower_part(b, a, 1.0 - x)
 
 
 def t_two_sided_p(t: float | None, df: float) -> float | None:

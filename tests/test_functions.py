@@ -33,3 +33,15 @@ def test_tail_probabilities_of_very_many_degrees_of_freedom():
         normal = math.erfc(t / math.sqrt(2))
         assert math.isclose(t_two_sided_p(t, 1e12), normal, rel_tol=1e-9)
         assert math.isclose(f_upper_p(t * t, 1, 1e12), normal, rel_tol=1e-9)
+
+
+def test_tail_probabilities_with_a_closed_form():
+    import math
+
+    from brewlens.functions.stats import f_upper_p, t_two_sided_p
+
+    for t in (0.01, 0.7, 1.0, 3.0, 40.0):
+        assert math.isclose(t_two_sided_p(t, 1), 1 - 2 / math.pi * math.atan(t), rel_tol=1e-9)
+        assert math.isclose(t_two_sided_p(t, 2), 1 - t / math.sqrt(2 + t * t), rel_tol=1e-9)
+        for d2 in (1, 7, 300, 1e6):
+            assert math.isclose(f_upper_p(t, 2, d2), (1 + 2 * t / d2) ** (-d2 / 2), rel_tol=1e-8)
