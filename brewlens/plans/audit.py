@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.operators import quality
+from brewlens.operators import dependencies, quality
 from brewlens.operators.ordering import top_k
 from brewlens.operators.rollup import rollup
 from brewlens.operators.spelling import close_names
@@ -103,6 +103,11 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where((F.col("n_breweries") > 1) | (F.col("n_styles") > 1) | (F.col("n_abvs") > 1))
 
 
+def minimal_dependencies(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """Every smallest set of review columns that determines another column, and the rows that bear it out."""
+    return dependencies.minimal_dependencies(read_reviews(spark, data_dir), work)
+
+
 def items_missing_abv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with at least one review without an ABV."""
     per_item = read_reviews(spark, data_dir).groupBy(ITEM).agg(F.bool_or(F.col("beer_abv").isNull()).alias("_m"))

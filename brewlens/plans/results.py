@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlens.plans import audit, factors, items, recommend, styles
+from brewlens.plans.upkeep import dedupe_of, merged_reviews_of
 from brewlens.schema import TOP_STYLE_SWEEP
 from brewlens.session import WorkArea, work_area
+from brewlens.sources.tables import read_reviews, table_path
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -189,3 +191,45 @@ def full_analysis_run(
     listing.write.mode("errorifexists").parquet(f"{root}/_written")
     written = {r["result"]: r["path"] for r in listing.where(F.col("parameter").isNull()).collect()}
     return spark.createDataFrame(_answers(spark, written), ANSWER_SCHEMA)
+
+
+ANSWER_JOBS = ("strongest_producers", "recommendations", "ols_coefficients", "style_ranking")
+
+CHANGES_SCHEMA = "question string, before string, after string, changed boolean"
+
+
+def short_answers(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """The analysis's answers as ids and names, from the result tables below ``root``; null where there is none."""
+    producers, picks, terms, ranking = (spark.read.parquet(f"{root}/{name}") for name in ANSWER_JOBS)
+    first = producers.where("position = 1").first()
+    best = {r["band"]: str(r["beer_beerid"]) for r in picks.select("band", "beer_beerid").collect()}
+    factor = terms.where("term != 'intercept' AND estimate IS NOT NULL").orderBy(F.desc("estimate"), "term").first()
+    style = ranking.where("position = 1").first()
+    return {
+        "strongest_producer": str(first["brewery_id"]) if first else None,
+        **{f"pick_{band}": best.get(band) for band in ("low", "medium", "high")},
+        "main_factor": factor["term"] if factor else None,
+        "best_style": style["beer_style"] if style else None,
+    }
+
+
+def answers_after_feed(
+    spark: SparkSession, data_dir: str, work: WorkArea | None = None, root: str | None = None
+) -> DataFrame:
+    """Which answers of the analysis change once the feed is merged into the reviews.
+
+    Both states of the review table are written and analysed by the same
+    jobs.  The results after the merge are all kept, below ``<root>/after``;
+    those before it only as far as the answers need them.
+    """
+    work = work_area(spark, work)
+    root = root or work.fresh("feed-answers")
+    states = {"before": dedupe_of(read_reviews(spark, data_dir)), "after": merged_reviews_of(spark, data_dir)}
+    for state, reviews in states.items():
+        reviews.write.mode("errorifexists").parquet(table_path(f"{root}/{state}-tables", "beer_reviews"))
+    needed = {name: ANALYSIS_RESULTS[name] for name in ANSWER_JOBS}
+    write_results(spark, f"{root}/before-tables", needed, f"{root}/before", work=work)
+    write_results(spark, f"{root}/after-tables", ANALYSIS_RESULTS, f"{root}/after", PARAMETER_RESULTS, work)
+    before, after = short_answers(spark, f"{root}/before"), short_answers(spark, f"{root}/after")
+    rows = [(question, old, after[question], old != after[question]) for question, old in before.items()]
+    return spark.createDataFrame(rows, CHANGES_SCHEMA)

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from brewlens.plans import factors, items, recommend, styles
-from brewlens.plans.results import full_analysis_run, save_result, write_result_tables
+from brewlens.plans.results import answers_after_feed, full_analysis_run, save_result, write_result_tables
 from brewlens.session import WorkArea
 from tests.conftest import assert_rows_equal, rows
 
@@ -64,3 +64,22 @@ def test_jobs_share_the_item_table(spark, medium):
     for job in jobs:
         assert_rows_equal(rows(job(spark, medium, work=work)), rows(job(spark, medium)))
     assert len(work._kept) == 1
+
+
+def test_answers_before_and_after_the_feed(spark, small, tmp_path):
+    got = {r["question"]: r for r in answers_after_feed(spark, small, root=str(tmp_path / "run")).collect()}
+    assert list(got) == ["strongest_producer", "pick_low", "pick_medium", "pick_high", "main_factor", "best_style"]
+    assert all(r["changed"] == (r["before"] != r["after"]) for r in got.values())
+    merged = str(tmp_path / "run" / "after-tables")
+    top = items.strongest_producers(spark, merged).where("position = 1").first()
+    assert got["strongest_producer"]["after"] == str(top["brewery_id"])
+    picks = {r["band"]: str(r["beer_beerid"]) for r in recommend.recommendations(spark, merged).collect()}
+    assert {band: got[f"pick_{band}"]["after"] for band in picks} == picks
+    assert spark.read.parquet(str(tmp_path / "run" / "after" / "item_catalog")).count() > 0
+
+    # a feed whose versions all stand in the reviews already changes no answer
+    spark.read.parquet(f"{merged}/beer_reviews.parquet").write.parquet(str(tmp_path / "beer_reviews.parquet"))
+    spark.read.parquet(f"{small}/review_feed.parquet").write.parquet(str(tmp_path / "review_feed.parquet"))
+    again = answers_after_feed(spark, str(tmp_path), root=str(tmp_path / "again")).collect()
+    assert not any(r["changed"] for r in again)
+    assert {r["question"]: r["before"] for r in again} == {question: r["after"] for question, r in got.items()}
