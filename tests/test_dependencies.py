@@ -1,7 +1,9 @@
 """Dependencies found agree with testing every set of columns."""
 
 import random
+import time
 from itertools import combinations
+from pathlib import Path
 
 from brewlens.operators import dependencies
 from brewlens.plans import audit
@@ -46,6 +48,10 @@ def test_all_minimal_dependencies_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(dependencies, "FIRST_ROWS", 2)
     monkeypatch.setattr(dependencies, "SETS_A_PASS", 3)
     assert listed(df.repartition(5)) == expected
+    # so do tasks that hold few rows, for which some groups are too large
+    monkeypatch.setattr(dependencies, "SEARCHED_ROWS", 30)
+    monkeypatch.setattr(dependencies, "ROWS_A_TASK", 20)
+    assert listed(df) == expected
 
 
 def test_tables_of_no_or_one_row(spark):
@@ -57,3 +63,18 @@ def test_review_columns(spark, small):
     found = {(r.determinant, r.dependent) for r in audit.minimal_dependencies(spark, small).collect()}
     assert ("review_id", "brewery_id") in found and ("beer_beerid", "beer_name") in found
     assert not any("review_id" in x.split(",") and "," in x for x, _ in found)
+
+
+def test_passes_do_not_add_up_on_disk(spark, small):
+    def shuffled():
+        folders = Path(spark.sparkContext._temp_dir).parents[1].glob("blockmgr-*")
+        return {path: path.stat().st_size for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    audit.minimal_dependencies(spark, small).collect()
+    for _ in range(50):  # files are removed in the background
+        left = sum(size for path, size in shuffled().items() if path not in before)
+        if left < 100_000:
+            break
+        time.sleep(0.2)
+    assert left < 100_000
