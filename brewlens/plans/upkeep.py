@@ -2,9 +2,7 @@
 
 Each job writes its result to the shared folder (a fresh folder per run, so
 a re-run never overwrites what an earlier run wrote) and returns the table
-read back.  All of them are one scan and at most one shuffle on review_id;
-the shuffle runs after a map-side partial aggregation, so a review delivered
-many times is folded before it moves.
+read back.  Each row is shuffled at most once.
 """
 
 from __future__ import annotations
@@ -24,6 +22,9 @@ from brewlens.sources.tables import clean_reviews, read_feed, read_reviews
 REQUIRED = ["review_id", "brewery_id", "beer_beerid", "beer_style", "beer_name", *RATINGS]
 RATING_RANGE = (1.0, 5.0)
 
+# Reviews that one task of the merge sorts, about 400 bytes each.
+ROWS_A_TASK = 250_000
+
 
 def validation_rules(required: Sequence[str] = REQUIRED) -> list[tuple[str, Column]]:
     rules = [(f"{c} is missing", F.col(c).isNull()) for c in required]
@@ -85,10 +86,11 @@ def dedupe_reviews(spark: SparkSession, data_dir: str, work: WorkArea | None = N
 def merge_of(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert ``feed`` into ``base``: per review_id the latest feed delivery, else the base row.
 
-    Base and feed rows are unioned and reduced per review_id by one
-    ``max_by`` over (from the feed, ingested_at); base copies and repeated
-    deliveries fold in the partial aggregation before the shuffle.  Applying
-    the same feed again picks the same rows, so the merge is idempotent.
+    Base and feed rows are unioned, dealt out by review_id and reduced by one
+    ``max_by`` over (from the feed, ingested_at).  A task sorts whole reviews
+    for this, so both tables are counted first and the number of tasks grows
+    with them.  Applying the same feed again picks the same rows, so the merge
+    is idempotent.
     """
     columns = [c for c in REVIEW_COLUMNS if c != "review_id"]
     rank_base = F.struct(F.lit(0).alias("from_feed"), F.lit(None).cast("timestamp").alias("at"))
@@ -96,7 +98,8 @@ def merge_of(base: DataFrame, feed: DataFrame) -> DataFrame:
     both = base.select("review_id", F.struct(*columns).alias("_r"), rank_base.alias("_rank")).unionByName(
         feed.select("review_id", F.struct(*columns).alias("_r"), rank_feed.alias("_rank"))
     )
-    latest = both.groupBy("review_id").agg(F.max_by("_r", "_rank").alias("_r"))
+    tasks = (base.count() + feed.count()) // ROWS_A_TASK + 1
+    latest = both.repartition(tasks, "review_id").groupBy("review_id").agg(F.max_by("_r", "_rank").alias("_r"))
     return latest.select("review_id", *[F.col("_r")[c].alias(c) for c in columns])
 
 

@@ -62,6 +62,13 @@ def test_merge_twice_equals_merge_once(spark, odd):
     assert once.count() == ids
 
 
+def test_merge_tasks_stay_small_as_tables_grow(spark, small, monkeypatch):
+    monkeypatch.setattr(U, "ROWS_A_TASK", 100, raising=False)
+    merged = U.merge_of(read_reviews(spark, small), read_feed(spark, small))
+    tasks = merged.groupBy(F.spark_partition_id().alias("task")).count()
+    assert tasks.agg(F.max("count")).first()[0] < 200
+
+
 def test_consolidated_reviews_account_for_both_parts(spark, medium):
     got = U.consolidated_reviews(spark, medium)
     archived = ingest_review_archives(spark, medium).drop("archive_id").distinct()
