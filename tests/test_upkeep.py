@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brewlens.plans import upkeep as U
 from brewlens.plans.archives import ingest_review_archives
 from brewlens.schema import RATINGS
+from brewlens.session import WorkArea
 from brewlens.sources.tables import read_feed, read_reviews
 from tests.conftest import assert_matches_sql, assert_rows_equal, rows
 
@@ -69,6 +70,14 @@ def test_merge_tasks_stay_small_as_tables_grow(spark, small, monkeypatch):
     assert tasks.agg(F.max("count")).first()[0] < 200
 
 
+def test_item_refresh_merges_in_small_tasks(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(U, "ROWS_A_TASK", 500, raising=False)
+    U.merged_item_rollup(spark, small, WorkArea(spark, str(tmp_path)))
+    merged = spark.read.parquet(f"{tmp_path}/brewlens/merged-reviews/*")
+    # each task of the merge wrote one file
+    assert merged.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 800
+
+
 def test_consolidated_reviews_account_for_both_parts(spark, medium):
     got = U.consolidated_reviews(spark, medium)
     archived = ingest_review_archives(spark, medium).drop("archive_id").distinct()
