@@ -22,8 +22,13 @@ from brewlens.sources.tables import clean_reviews, read_feed, read_reviews
 REQUIRED = ["review_id", "brewery_id", "beer_beerid", "beer_style", "beer_name", *RATINGS]
 RATING_RANGE = (1.0, 5.0)
 
-# Reviews that one task of the merge sorts, about 400 bytes each.
+# Reviews that one task of the merge sorts, about 300 bytes each: the usual number, and the most.
 ROWS_A_TASK = 250_000
+MOST_ROWS_A_TASK = 2_000_000
+
+# Rows dealt to more tasks than this are first sorted by task, in the memory of
+# the task that read them (default of spark.shuffle.sort.bypassMergeThreshold).
+TASKS_WITHOUT_SORT = 200
 
 
 def validation_rules(required: Sequence[str] = REQUIRED) -> list[tuple[str, Column]]:
@@ -83,6 +88,15 @@ def dedupe_reviews(spark: SparkSession, data_dir: str, work: WorkArea | None = N
     return work_area(spark, work).materialize(dedupe_of(read_reviews(spark, data_dir)), "deduped-reviews")
 
 
+def merge_tasks(reviews: int) -> int:
+    """Number of tasks that merge so many reviews.
+
+    It grows with the reviews until dealing them out would need a sort, then
+    stays while the tasks can still take more reviews each.
+    """
+    return max(min(reviews // ROWS_A_TASK + 1, TASKS_WITHOUT_SORT), reviews // MOST_ROWS_A_TASK + 1)
+
+
 def merge_of(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert ``feed`` into ``base``: per review_id the latest feed delivery, else the base row.
 
@@ -98,7 +112,7 @@ def merge_of(base: DataFrame, feed: DataFrame) -> DataFrame:
     both = base.select("review_id", F.struct(*columns).alias("_r"), rank_base.alias("_rank")).unionByName(
         feed.select("review_id", F.struct(*columns).alias("_r"), rank_feed.alias("_rank"))
     )
-    tasks = (base.count() + feed.count()) // ROWS_A_TASK + 1
+    tasks = merge_tasks(base.count() + feed.count())
     latest = both.repartition(tasks, "review_id").groupBy("review_id").agg(F.max_by("_r", "_rank").alias("_r"))
     return latest.select("review_id", *[F.col("_r")[c].alias(c) for c in columns])
 

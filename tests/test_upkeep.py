@@ -70,6 +70,13 @@ def test_merge_tasks_stay_small_as_tables_grow(spark, small, monkeypatch):
     assert tasks.agg(F.max("count")).first()[0] < 200
 
 
+def test_merge_deals_reviews_out_without_sorting_them(spark, small, monkeypatch):
+    monkeypatch.setattr(U, "ROWS_A_TASK", 10, raising=False)
+    merged = U.merge_of(read_reviews(spark, small), read_feed(spark, small))
+    # with more tasks, each reader of the tables would hold its reviews in memory to sort them by task
+    assert merged.rdd.getNumPartitions() == 200
+
+
 def test_item_refresh_merges_in_small_tasks(spark, small, tmp_path, monkeypatch):
     monkeypatch.setattr(U, "ROWS_A_TASK", 500, raising=False)
     U.merged_item_rollup(spark, small, WorkArea(spark, str(tmp_path)))
