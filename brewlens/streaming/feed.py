stream_feed_changes: a batch reads and shuffles the current reviews once

Symptom: stream_feed_changes read over three times as many rows as its tables hold (10.85 million for 3.3 million).
Evidence: each batch went through the whole current table twice, first to find the earlier versions of the delivered reviews and then to write the table anew (3.0 million rows and about 280 to 340 MB of shuffle each time).
Fix: while the table is written anew, the few reviews that are delivered again are set aside; the log of changes, the item and style figures and the merge of new versions use only those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 1287 s, shuffle 7.56 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.32 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6700 -> 5698 s, shuffle 62.32 -> 43.98 GB, spill 0.00 -> 0.00 GB, read 22.93 -> 14.84 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1313 -> 1266 s, shuffle 7.50 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.30 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -4,10 +4,11 @@ The feed is read with Structured Streaming's file source; each micro-batch
 is handled by ``foreachBatch`` with ordinary distributed DataFrame steps:
 
 * the batch is reduced to the latest delivery per review_id;
-* those are compared with the current table of reviews, and only newer ones
-  become changes (a redelivery of the same version changes nothing);
 * the current table is kept in hash buckets of review_id, and the buckets that
-  a batch touches are written anew with one row per review;
+  a batch touches are read once and written anew with one row per review;
+* on the way, the current rows of the reviews in the batch are set aside.  The
+  deliveries are compared with those, and only newer ones become changes (a
+  redelivery of the same version changes nothing);
 * a change adds its new version to the item and style figures and retracts the
   old one.  The figures are sums, so a correction replaces what it corrects;
 * every delivered row adds to the per-column null counts;
@@ -240,9 +241,23 @@ class FeedTables:
         attempt = uuid.uuid4().hex[:12]
         return f"{self.root}/data/batch={batch_id}/attempt={attempt}", attempt
 
+    def _set_aside(self, known: DataFrame, delivered: DataFrame, folder: str) -> str | None:
+        """Write the ``known`` reviews by bucket, but those delivered again to a folder of their own, which is returned if there are any."""
+        both = known.withColumn("_new", F.lit(False)).unionByName(
+            delivered.select("review_id", F.lit(True).alias("_new")), allowMissingColumns=True
+        )
+        again = F.max("_new").over(Window.partitionBy("review_id"))
+        place = F.when(F.col("_again"), F.lit("earlier")).otherwise(review_bucket().cast("string"))
+        split = both.withColumn("_again", again).where(~F.col("_new")).select(*FEED_COLUMNS, place.alias("bucket"))
+        split.write.partitionBy("bucket").parquet(f"{folder}/reviews")
+        aside = f"{folder}/reviews/bucket=earlier"
+        fs, path = self._path(aside)
+        return aside if fs.exists(path) else None
+
     def _write_reviews(self, reviews: DataFrame, folder: str) -> dict[str, str]:
-        """Write the reviews by bucket; the folder of each bucket written."""
-        reviews.select(*FEED_COLUMNS, review_bucket().alias("bucket")).write.partitionBy("bucket").parquet(f"{folder}/reviews")
+        """Add the reviews to the buckets in ``folder``; the folder of each bucket there."""
+        by_bucket = reviews.select(*FEED_COLUMNS, review_bucket().alias("bucket"))
+        by_bucket.write.mode("append").partitionBy("bucket").parquet(f"{folder}/reviews")
         fs, _ = self._path(folder)
         places = {f"reviews/{b}": f"{folder}/reviews/bucket={b}" for b in range(REVIEW_BUCKETS)}
         return {part: place for part, place in places.items() if fs.exists(self._path(place)[1])}
@@ -287,26 +302,28 @@ class FeedTables:
             latest_per_review(rows).select(*FEED_COLUMNS).write.parquet(staging)
             latest = self.spark.read.parquet(staging)
             buckets = [r[0] for r in latest.select(review_bucket()).distinct().collect()]  # at most REVIEW_BUCKETS
-            known = self.current_reviews(feed, buckets, folders)
+            aside = None
+            if any(f"reviews/{b}" in folders for b in buckets):
+                aside = self._set_aside(self.current_reviews(feed, buckets, folders), latest, folder)
+            earlier = self._rows([aside], self._schemas(feed)["reviews"])
             if "changes" in self.parts:
-                earlier = known.join(latest.select("review_id"), "review_id", "left_semi")
-                version_changes(rows.select(*FEED_COLUMNS), earlier).write.parquet(
+                version_changes(rows.select(*FEED_COLUMNS), earlier.where(F.col("review_id").isNotNull())).write.parquet(
                     f"{self.root}/changes/batch_id={batch_id}/attempt={attempt}"
                 )
             for part, key, contribution in (("items", ITEM, _item_contribution), ("styles", STYLE, _style_contribution)):
                 if part in self.parts:
-                    signed = self._signed(latest, known, [key, *ITEM_MEASURES]).select(key, *contribution(F.col("_sign")))
+                    signed = self._signed(latest, earlier, [key, *ITEM_MEASURES]).select(key, *contribution(F.col("_sign")))
                     sums = _sum_by(self._current(part, feed, folders).unionByName(signed), key).where(F.col("n") > 0)
                     written |= self._write(sums, folder, part)
-            written |= self._write_reviews(latest_per_review(known.unionByName(latest)), folder)
-            self._written.add(staging)
+            written |= self._write_reviews(latest_per_review(earlier.unionByName(latest)), folder)
+            self._written |= {staging, aside} - {None}
         self._commit(batch_id, attempt, written)
 
-    def _signed(self, latest: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
+    def _signed(self, latest: DataFrame, earlier: DataFrame, columns: list[str]) -> DataFrame:
         """``columns`` of the versions that come in (_sign 1) and of those they replace (_sign -1)."""
         version = ["ingested_at", F.struct(*columns).alias("_r")]
         pairs = latest.select("review_id", *version).alias("new").join(
-            known.select("review_id", *version).alias("old"), "review_id", "left"
+            earlier.select("review_id", *version).alias("old"), "review_id", "left"
         ).where(F.col("old._r").isNull() | F.col("old.ingested_at").isNull() | (F.col("new.ingested_at") > F.col("old.ingested_at")))
         sides = [F.struct(F.col(f"{side}._r").alias("_r"), F.lit(sign).cast("long").alias("_sign")) for side, sign in (("new", 1), ("old", -1))]
         return pairs.select(F.explode(F.array(*sides)).alias("_s")).where(F.col("_s._r").isNotNull()).select("_s._r.*", "_s._sign")

@@ -6,7 +6,9 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from brewlens.schema import FEED_COLUMNS, REVIEW_COLUMNS
 from brewlens.sources.tables import read_reviews, table_path
 from brewlens.streaming import jobs as J
 from brewlens.streaming.feed import COMMIT_SCHEMA, FeedTables, clean_feed_rows, run_feed_stream
@@ -103,6 +105,37 @@ def test_redelivery_and_correction(spark):
     assert nulls["review_id"]["rows"] == 4
 
 
+def test_batch_reads_the_current_table_once(spark, odd, monkeypatch):
+    tables = FeedTables(spark, _scratch("feed-tables-"), ("items", "styles", "changes"))
+    tables.start_from(read_reviews(spark, odd))
+    feed = spark.read.parquet(table_path(odd, "review_feed"))
+    known = tables.current_reviews(clean_feed_rows(feed).schema).count()
+    read, current = spark.sparkContext.accumulator(0), FeedTables.current_reviews
+
+    def counted(*args):
+        df = current(*args)
+        return spark.createDataFrame(df.rdd.map(lambda row: (read.add(1), row)[1]), df.schema)
+
+    monkeypatch.setattr(FeedTables, "current_reviews", counted)
+    tables.apply_batch(feed, 0)
+    assert read.value == known
+
+
+def test_reviews_without_an_id_stay_one_row(spark, odd):
+    # made-up deliveries: review 1 and one without an id are known, and both are delivered again, twice the same
+    feed = clean_feed_rows(spark.read.parquet(table_path(odd, "review_feed"))).limit(1).drop("review_id", "ingested_at")
+    ids = spark.createDataFrame([(1,), (None,)], "review_id long")
+    known = ids.crossJoin(feed).select(*REVIEW_COLUMNS)
+    again = known.withColumn("ingested_at", F.lit("2020-01-01").cast("timestamp")).withColumn("beer_abv", F.lit(99.0)).select(*FEED_COLUMNS)
+    tables = FeedTables(spark, _scratch("feed-tables-"), ("changes",))
+    tables.start_from(known)
+    tables.apply_batch(again.union(again), 0)
+    current = tables.current_reviews(again.schema).select("review_id", "beer_abv")
+    assert_rows_equal(rows(current), [(1, 99.0), (None, 99.0)])
+    changes = {r["review_id"]: (r["change"], r["changed_columns"]) for r in tables.changes().collect()}
+    assert changes == {1: ("superseded", ["beer_abv"]), None: ("new", [])}
+
+
 def test_current_table_has_one_row_per_review(spark, odd):
     root = _scratch("feed-tables-")
     tables = FeedTables(spark, root)
