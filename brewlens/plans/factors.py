@@ -73,15 +73,21 @@ def overall_model(reviews: DataFrame) -> OlsFit:
     return fit_ols(reviews, RESPONSE, ASPECTS)
 
 
-def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_model(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> OlsFit:
+    """The four-aspect model of the review table, fitted once for all jobs with the same work area."""
+    reviews = read_reviews(spark, data_dir)
+    return work.once("overall-model", data_dir, lambda: overall_model(reviews)) if work else overall_model(reviews)
+
+
+def ols_coefficients(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Estimate, standard error, t and p of each term of the four-aspect model."""
-    fit = overall_model(read_reviews(spark, data_dir))
+    fit = shared_model(spark, data_dir, work)
     return spark.createDataFrame(fit.coefficients(), COEFFICIENT_SCHEMA)
 
 
-def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_fit(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Residual error, R squared, adjusted R squared and F test of the four-aspect model."""
-    fit = overall_model(read_reviews(spark, data_dir))
+    fit = shared_model(spark, data_dir, work)
     return spark.createDataFrame([fit.fit_summary()], FIT_SCHEMA)
 
 

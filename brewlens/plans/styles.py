@@ -47,29 +47,33 @@ def style_stats_of(reviews: DataFrame) -> DataFrame:
     )
 
 
-def style_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per style: review count, mean and deviation of aroma, appearance and overall rating."""
-    return style_stats_of(read_reviews(spark, data_dir))
+def style_stats(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
+    """Per style: review count, mean and deviation of aroma, appearance and overall rating.
+
+    Jobs run with the same work area share one written table, so the reviews are read once.
+    """
+    stats = style_stats_of(read_reviews(spark, data_dir))
+    return work.once("style-stats", data_dir, lambda: work.materialize(stats, "style-stats")) if work else stats
 
 
 def style_order():
     return [F.col("ap_arr_comb").desc_nulls_last(), F.col("beer_style").asc()]
 
 
-def ranked_styles_of(reviews: DataFrame, work: WorkArea | None = None) -> DataFrame:
-    styles = style_stats_of(reviews).withColumn("ap_arr_comb", F.col("avg_appearance") + F.col("avg_aroma"))
+def ranked_styles_of(stats: DataFrame, work: WorkArea | None = None) -> DataFrame:
+    styles = stats.withColumn("ap_arr_comb", F.col("avg_appearance") + F.col("avg_aroma"))
     return with_positions(styles, style_order(), work=work)
 
 
 def style_ranking(spark: SparkSession, data_dir: str, work: WorkArea | None = None) -> DataFrame:
     """Styles ranked by mean appearance plus mean aroma over their reviews."""
-    ranked = ranked_styles_of(read_reviews(spark, data_dir), work)
+    ranked = ranked_styles_of(style_stats(spark, data_dir, work), work)
     return ranked.select("position", "beer_style", "avg_aroma", "avg_appearance", "avg_score", "ap_arr_comb", "nreviews")
 
 
-def top_styles_of(reviews: DataFrame, k: int) -> DataFrame:
+def top_styles_of(stats: DataFrame, k: int) -> DataFrame:
     """The ``k`` best styles of the ranking, as (beer_style, position)."""
-    styles = style_stats_of(reviews).withColumn("ap_arr_comb", F.col("avg_appearance") + F.col("avg_aroma"))
+    styles = stats.withColumn("ap_arr_comb", F.col("avg_appearance") + F.col("avg_aroma"))
     return top_k(styles, style_order(), k).select("beer_style", "position")
 
 
@@ -89,7 +93,7 @@ def within(lo: float, hi: float):
 def style_points_within_limits(spark: SparkSession, data_dir: str, k: int = max(TOP_STYLE_SWEEP)) -> DataFrame:
     """Item points of the top ``k`` styles that fall inside the plotted limits."""
     reviews = read_reviews(spark, data_dir)
-    top = top_styles_of(reviews, k)
+    top = top_styles_of(style_stats_of(reviews), k)
     pts = item_points_of(reviews).where(within(*ELLIPSE_LIMITS))
     # the top-k table has at most k rows
     return pts.join(F.broadcast(top), "beer_style").select("beer_style", ITEM, "x", "y")
@@ -106,7 +110,7 @@ def top_style_ellipses(
     spark: SparkSession, data_dir: str, sweep: Sequence[int] = TOP_STYLE_SWEEP, work: WorkArea | None = None
 ) -> DataFrame:
     """Ellipses of the top 3, 5 and 7 styles: fitted once for the top seven, repeated per k."""
-    top = top_styles_of(read_reviews(spark, data_dir), max(sweep))
+    top = top_styles_of(style_stats(spark, data_dir, work), max(sweep))
     pts = _item_points(spark, data_dir, work).where(within(*ELLIPSE_LIMITS)).join(F.broadcast(top), "beer_style")
     ell = D.normal_ellipses(pts, ["beer_style", "position"], "x", "y", ELLIPSE_LEVEL, ELLIPSE_SEGMENTS)
     ks = F.explode(F.array(*[F.lit(int(k)) for k in sweep])).alias("k")

@@ -72,6 +72,7 @@ class WorkArea:
         self.root = (root or shared_dir(spark)).rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
         self._kept: dict[tuple[str, str], str] = {}
+        self._built: dict[tuple[str, str], object] = {}
 
     def fresh(self, name: str) -> str:
         return f"{self.root}/brewlens/{name}/run-{self.run_id}-{uuid.uuid4().hex[:8]}"
@@ -104,6 +105,13 @@ class WorkArea:
             self._kept[key] = self.write(build(), name)
         return self.spark.read.parquet(self._kept[key])
 
+    def once(self, name: str, source: str, build):
+        """What ``build`` returns for ``source``, such as a fitted model, built on first use in this run."""
+        key = (name, source)
+        if key not in self._built:
+            self._built[key] = build()
+        return self._built[key]
+
 
 def work_area(spark: SparkSession, work: WorkArea | None = None) -> WorkArea:
     return work if work is not None else WorkArea(spark)

@@ -66,6 +66,25 @@ def test_jobs_share_the_item_table(spark, medium):
     assert len(work._kept) == 1
 
 
+def test_style_statistics_and_model_are_made_once_a_run(spark, small, monkeypatch):
+    fits, written, fit, write = [], [], factors.overall_model, WorkArea.write
+    monkeypatch.setattr(factors, "overall_model", lambda reviews: fits.append(1) or fit(reviews))
+    monkeypatch.setattr(WorkArea, "write", lambda self, df, name, *more: written.append(name) or write(self, df, name, *more))
+    work = WorkArea(spark)
+    for job in (factors.ols_coefficients, factors.ols_fit, styles.style_stats, styles.style_ranking):
+        job(spark, small, work=work)
+    ellipses = styles.top_style_ellipses(spark, small, work=work)
+    assert len(fits) == written.count("style-stats") == 1
+    assert not any("beer_reviews" in path for path in ellipses.inputFiles())
+
+
+def test_shared_statistics_give_the_same_results(spark, odd, medium):
+    work = WorkArea(spark)
+    for data_dir in (odd, medium):  # one work area serves several tables
+        for job in (styles.style_stats, styles.style_ranking, styles.top_style_ellipses, factors.ols_coefficients, factors.ols_fit):
+            assert_rows_equal(rows(job(spark, data_dir, work=work)), rows(job(spark, data_dir)))
+
+
 def test_answers_before_and_after_the_feed(spark, small, tmp_path):
     got = {r["question"]: r for r in answers_after_feed(spark, small, root=str(tmp_path / "run")).collect()}
     assert list(got) == ["strongest_producer", "pick_low", "pick_medium", "pick_high", "main_factor", "best_style"]
